@@ -1,0 +1,20 @@
+"""Small dimensions: broadcast only behind a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimensions at or under this many rows are broadcast; larger ones use a shuffle join.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def small_dimension(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast when the table provably holds at most max_rows rows.
+
+    The bound is checked with a cheap count over the (already small) input; beyond it
+    the table is returned unhinted and the planner picks a shuffle join.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -66,6 +66,7 @@ def api_clean_listings(crawl_plan: DataFrame, api_pages: DataFrame) -> DataFrame
     name = clean_name(F.col("name_raw"))
     return raw.select(
         "crawl_date",
+        "query",
         _seq(API_RANK).alias("seq"),
         name.alias("name"),
         parse_price_loose(F.col("price_raw")).alias("price"),
@@ -107,6 +108,7 @@ def html_clean_listings(
     name = clean_name(F.col("name_raw"))
     return cards.select(
         "crawl_date",
+        "query",
         _seq(HTML_RANK).alias("seq"),
         name.alias("name"),
         parse_price_vnd(F.col("price_raw")).alias("price"),

@@ -467,3 +467,24 @@ def crawl_coverage(spark, sf_dir):
 
 def fetch_success_rate(spark, sf_dir):
     return reports.fetch_success_rate(_tables(spark, sf_dir).product_pages)
+
+
+# -- streaming --------------------------------------------------------------------------
+
+
+def streaming_page_counts(spark, sf_dir):
+    from marketlens.streaming.page_counts import run_page_counts
+
+    return run_page_counts(spark, sf_dir, new_work_dir(spark, "stream-pages"))
+
+
+def streaming_ratings(spark, sf_dir):
+    from marketlens.streaming.ratings import run_ratings
+
+    return run_ratings(spark, sf_dir, new_work_dir(spark, "stream-ratings"))
+
+
+def incremental_load(spark, sf_dir):
+    from marketlens.streaming.incremental import run_incremental
+
+    return run_incremental(spark, sf_dir, _warehouse(spark, "incremental"), SEED)

@@ -10,7 +10,8 @@ from marketlens.sources.api import data_array, good_api_page
 from marketlens.sources.html_cards import has_card
 from marketlens.sources.landed import API_SOURCE, HTML_SOURCE, counting_landings, planned_pages, search_landings
 
-_ZERO = F.lit(0).cast("bigint")
+def _zero():
+    return F.lit(0).cast("bigint")
 
 
 def top_revenue(catalog: DataFrame, k: int = 10) -> DataFrame:
@@ -38,14 +39,14 @@ def rating_quality(catalog: DataFrame) -> DataFrame:
     """Each brand's five-star and one-star share of its reviews."""
     g = catalog.groupBy("brand").agg(
         F.count(F.lit(1)).alias("products"),
-        F.coalesce(F.sum("review_count"), _ZERO).cast("bigint").alias("reviews"),
-        F.coalesce(F.sum("rating_count_5s"), _ZERO).cast("bigint").alias("five_star"),
-        F.coalesce(F.sum("rating_count_1s"), _ZERO).cast("bigint").alias("one_star"),
+        F.coalesce(F.sum("review_count"), _zero()).cast("bigint").alias("reviews"),
+        F.coalesce(F.sum("rating_count_5s"), _zero()).cast("bigint").alias("five_star"),
+        F.coalesce(F.sum("rating_count_1s"), _zero()).cast("bigint").alias("one_star"),
     )
     return g.withColumns(
         {
-            "five_share": F.try_divide(F.col("five_star").cast("double"), F.nullif("reviews", _ZERO)),
-            "one_share": F.try_divide(F.col("one_star").cast("double"), F.nullif("reviews", _ZERO)),
+            "five_share": F.try_divide(F.col("five_star").cast("double"), F.nullif("reviews", _zero())),
+            "one_share": F.try_divide(F.col("one_star").cast("double"), F.nullif("reviews", _zero())),
         }
     )
 
@@ -74,7 +75,9 @@ def price_trend(history: DataFrame) -> DataFrame:
 def price_drop_alerts(history: DataFrame, threshold_pct: float = 10.0) -> DataFrame:
     """Snapshots whose price fell by at least threshold_pct since the previous one."""
     p = _previous(history.filter(F.col("crawl_date").isNotNull()))
-    drop = (F.col("prev_price") - F.col("price")).cast("double") * F.lit(100.0) / F.col("prev_price").cast("double")
+    drop = (F.col("prev_price").cast("bigint") - F.col("price").cast("bigint")).cast("double") * F.lit(100.0) / F.col(
+        "prev_price"
+    ).cast("double")
     return (
         p.filter(F.col("price").isNotNull() & F.col("prev_price").isNotNull() & (F.col("prev_price") > 0))
         .withColumn("drop_pct", drop)
@@ -117,8 +120,8 @@ def brand_category_revenue(listings: DataFrame) -> DataFrame:
     """Listings, units and estimated revenue by source, brand and category."""
     return listings.groupBy("source", "brand", "category").agg(
         F.count(F.lit(1)).alias("listings"),
-        F.coalesce(F.sum("sold_count"), _ZERO).cast("bigint").alias("sold"),
-        F.coalesce(F.sum("est_monthly_revenue"), _ZERO).cast("bigint").alias("revenue"),
+        F.coalesce(F.sum("sold_count"), _zero()).cast("bigint").alias("sold"),
+        F.coalesce(F.sum("est_monthly_revenue"), _zero()).cast("bigint").alias("revenue"),
     )
 
 
@@ -147,7 +150,7 @@ def shop_leaderboard(catalog: DataFrame) -> DataFrame:
         .groupBy("source", "shop_name")
         .agg(
             F.count(F.lit(1)).alias("products"),
-            F.coalesce(F.sum("est_monthly_revenue"), _ZERO).cast("bigint").alias("revenue"),
+            F.coalesce(F.sum("est_monthly_revenue"), _zero()).cast("bigint").alias("revenue"),
             F.count_if(F.coalesce(F.array_contains("imputed_fields", "shop_name"), F.lit(False))).alias("imputed_products"),
         )
     )
@@ -184,7 +187,7 @@ def crawl_coverage(crawl_plan: DataFrame, api_pages: DataFrame, listing_pages: D
     )
     return planned.join(extra, ["crawl_date", "source"], "left").select(
         "crawl_date", "source", "terms", "expected", "landed", "usable",
-        F.coalesce("late", _ZERO).alias("late"), F.coalesce("repeats", _ZERO).alias("repeats"),
+        F.coalesce("late", _zero()).alias("late"), F.coalesce("repeats", _zero()).alias("repeats"),
     )
 
 

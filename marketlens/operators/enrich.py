@@ -156,15 +156,17 @@ def impute_shop(df: DataFrame, seed: int, shop_pool: DataFrame) -> DataFrame:
     from marketlens.plans.dims import small_dimension
 
     pool = shop_pool.filter(F.col("source").isNotNull()).dropDuplicates(["source", "slot"])
+    pool = small_dimension(pool)
     sizes = pool.groupBy("source").agg(F.count(F.lit(1)).alias("_k"))
     pick = pool.select(
         "source", F.col("slot").alias("_slot"), F.col("shop_name").alias("_pool_name"),
         F.col("shop_location").alias("_pool_location"),
     )
-    with_k = df.join(small_dimension(sizes), "source", "left").withColumn(
+    # Both sides derive from the checked pool, so they are no larger than it.
+    with_k = df.join(F.broadcast(sizes), "source", "left").withColumn(
         "_slot", F.floor(F.col("_k") * _u(seed, "shop_slot")).cast("int")
     )
-    joined = with_k.join(small_dimension(pick), ["source", "_slot"], "left")
+    joined = with_k.join(F.broadcast(pick), ["source", "_slot"], "left")
     need = _blank("shop_name") & F.col("_pool_name").isNotNull()
     loc_need = need & _blank("shop_location")
     return joined.withColumns(

@@ -80,7 +80,7 @@ def load_batches(wh: Warehouse, rows: DataFrame, run_time_of=run_time_at()) -> L
     without rows load nothing. Raises BatchRejected, before writing, if any date fails.
     """
     spark = wh.spark
-    staged = wh.stage(rows, "batch", partition_by="crawl_date")
+    staged = wh.stage(rows, "batch")
     require_valid(staged)
     counts = {
         r["crawl_date"]: {"api": r["api"], "html": r["html"], "processed": r["processed"]}
@@ -92,7 +92,7 @@ def load_batches(wh: Warehouse, rows: DataFrame, run_time_of=run_time_at()) -> L
         )
         .collect()
     }
-    groups = wh.stage(collapse_duplicates(staged), "groups", partition_by="crawl_date")
+    groups = wh.stage(collapse_duplicates(staged), "groups")
     group_rows = groups_as_catalog_rows(groups, run_time_of(F.col("crawl_date")))
     dates = load_date_list(group_rows)
     if not dates:

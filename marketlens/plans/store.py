@@ -92,9 +92,11 @@ class Warehouse:
         out = versions.withColumns(
             {"version": (F.array_position(arr, F.col("version_date")) - 1 + F.lit(base)).cast("bigint"), "run": F.lit(run)}
         )
-        out.select(*schemas.CATALOG_COLUMNS, "version", "run").write.mode("append").partitionBy("version", "run").parquet(
-            self.path("all_products")
-        )
+        # Rebalance lets adaptive execution size the files per version: small versions are
+        # coalesced, a large one is split across tasks.
+        out.select(*schemas.CATALOG_COLUMNS, "version", "run").hint("rebalance", "version").write.mode(
+            "append"
+        ).partitionBy("version", "run").parquet(self.path("all_products"))
         entries = [(base + i, d, run) for i, d in enumerate(dates)]
         self.commit("all_products", entries)
         return entries
@@ -126,7 +128,9 @@ class Warehouse:
         return self.spark.read.schema(schemas.PRICE_HISTORY).parquet(self.history_path)
 
     def append_history(self, rows: DataFrame) -> None:
-        rows.select(*schemas.HISTORY_COLUMNS).write.mode("append").partitionBy("crawl_date").parquet(self.history_path)
+        rows.select(*schemas.HISTORY_COLUMNS).hint("rebalance", "crawl_date").write.mode("append").partitionBy(
+            "crawl_date"
+        ).parquet(self.history_path)
 
     def write_initial_history(self, history: DataFrame) -> None:
         self.append_history(evolve_history_schema(history))
@@ -151,10 +155,10 @@ class Warehouse:
     def stage(self, df: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
         """Write an intermediate result and read it back, cutting its lineage."""
         path = self.staging(label)
-        writer = df.write.mode("error")
         if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(path)
+            df.hint("rebalance", partition_by).write.mode("error").partitionBy(partition_by).parquet(path)
+        else:
+            df.write.mode("error").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
     def initialize(self, catalog: DataFrame, history: DataFrame, periods: DataFrame | None = None) -> None:

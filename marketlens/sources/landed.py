@@ -167,17 +167,18 @@ def search_landings(api_pages: DataFrame, listing_pages: DataFrame) -> DataFrame
 def counting_landings(landings: DataFrame, keep_content: bool = True) -> DataFrame:
     """One row per page: the landing with the latest fetched_at, plus the number of landings.
 
-    Rows tied on fetched_at are exact copies, so the pick is unique. max_by is a
-    partial aggregate, so repeated pages combine before the shuffle.
+    Rows tied on fetched_at are exact copies, so the pick is unique. A window keyed by the
+    page shuffles each landing once and sorts it once; an aggregate over a struct holding
+    the page body would sort the bodies twice.
     """
     payload = ["query_rank", "fetched_at", "status"] + (["content"] if keep_content else [])
+    page = Window.partitionBy(*PAGE_KEY)
+    latest = page.orderBy(F.col("fetched_at").desc())
     return (
-        landings.groupBy(*PAGE_KEY)
-        .agg(
-            F.max_by(F.struct(*payload), F.col("fetched_at")).alias("_pick"),
-            F.count(F.lit(1)).alias("landings"),
-        )
-        .select(*PAGE_KEY, *[F.col(f"_pick.{c}").alias(c) for c in payload], "landings")
+        landings.select(*PAGE_KEY, *payload)
+        .withColumns({"_rn": F.row_number().over(latest), "landings": F.count(F.lit(1)).over(page)})
+        .filter(F.col("_rn") == 1)
+        .select(*PAGE_KEY, *payload, "landings")
     )
 
 

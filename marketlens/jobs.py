@@ -27,10 +27,10 @@ from marketlens.operators import catalog as cat
 from marketlens.operators import enrich as en
 from marketlens.operators import listings as li
 from marketlens.plans import load, reports
-from marketlens.plans.store import Warehouse
+from marketlens.plans.store import SharedWarehouses, Warehouse, input_fingerprint
 from marketlens.plans.tables import ensure_tables as ensure_tables_at
 from marketlens.plans.tables import export_tables as export_tables_to
-from marketlens.session import new_work_dir
+from marketlens.session import checkpoint_root, new_work_dir
 from marketlens.sources import api as api_src
 from marketlens.sources import html_cards, jsonld, landed
 from marketlens.sources.landed import HTML_SOURCE, LandedTables
@@ -328,6 +328,28 @@ def _backfill(spark, sf_dir, label="backfill"):
     return load.backfill(_warehouse(spark, label), _tables(spark, sf_dir), SEED)
 
 
+LOAD_INPUTS = ("crawl_plan", "api_pages", "listing_pages", "product_pages", "shop_pool", "catalog_legacy",
+               "price_archive", "sale_periods")
+
+
+def stored_warehouse(spark, sf_dir, seed=SEED) -> Warehouse:
+    """The warehouse a backfill of these landed tables built; rebuilt when the inputs change.
+
+    Reports read stored tables, as they would in production, instead of reloading.
+    """
+    key = input_fingerprint(spark, sf_dir, LOAD_INPUTS, f"{sf_dir}|seed={seed}")
+    shared = SharedWarehouses(spark, f"{checkpoint_root(spark)}/marketlens-warehouses")
+    return shared.get_or_build(key, lambda wh: load.backfill(wh, _tables(spark, sf_dir), seed))
+
+
+def _stored_catalog(spark, sf_dir):
+    return stored_warehouse(spark, sf_dir).read_catalog()
+
+
+def _stored_history(spark, sf_dir):
+    return stored_warehouse(spark, sf_dir).read_history()
+
+
 def backfill_catalog(spark, sf_dir):
     return _backfill(spark, sf_dir).catalog()
 
@@ -400,40 +422,40 @@ def export_tables(spark, sf_dir):
 
 
 def top_revenue(spark, sf_dir):
-    return reports.top_revenue(backfill_catalog(spark, sf_dir), 10)
+    return reports.top_revenue(_stored_catalog(spark, sf_dir), 10)
 
 
 def landed_price(spark, sf_dir):
-    return reports.landed_price(backfill_catalog(spark, sf_dir))
+    return reports.landed_price(_stored_catalog(spark, sf_dir))
 
 
 def rating_quality(spark, sf_dir):
-    return reports.rating_quality(backfill_catalog(spark, sf_dir))
+    return reports.rating_quality(_stored_catalog(spark, sf_dir))
 
 
 def shop_leaderboard(spark, sf_dir):
-    return reports.shop_leaderboard(backfill_catalog(spark, sf_dir))
+    return reports.shop_leaderboard(_stored_catalog(spark, sf_dir))
 
 
 def price_trend(spark, sf_dir):
-    return reports.price_trend(backfill_history(spark, sf_dir))
+    return reports.price_trend(_stored_history(spark, sf_dir))
 
 
 def cross_source_price_gap(spark, sf_dir):
-    return reports.cross_source_price_gap(backfill_history(spark, sf_dir))
+    return reports.cross_source_price_gap(_stored_history(spark, sf_dir))
 
 
 def approx_price_quantiles(spark, sf_dir):
-    return reports.approx_price_quantiles(backfill_history(spark, sf_dir))
+    return reports.approx_price_quantiles(_stored_history(spark, sf_dir))
 
 
 def daily_category_price_index(spark, sf_dir):
-    return reports.daily_category_price_index(backfill_history(spark, sf_dir))
+    return reports.daily_category_price_index(_stored_history(spark, sf_dir))
 
 
 def sale_period_prices(spark, sf_dir):
-    bf = _backfill(spark, sf_dir, "sale-periods")
-    return reports.sale_period_prices(bf.history(), bf.warehouse.read_periods())
+    wh = stored_warehouse(spark, sf_dir)
+    return reports.sale_period_prices(wh.read_history(), wh.read_periods())
 
 
 def price_drop_alerts(spark, sf_dir):

@@ -169,3 +169,52 @@ class Warehouse:
             self.write_initial_history(history)
         if periods is not None and not self.has_table("sale_periods"):
             self.write_initial_periods(periods)
+
+
+def input_fingerprint(spark: SparkSession, base_dir: str, names, extra: str = "") -> str:
+    """A digest of the landed tables' files (path, size, modification time) and settings."""
+    import hashlib
+
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    parts = [extra]
+    for name in names:
+        p = jvm.org.apache.hadoop.fs.Path(f"{base_dir.rstrip('/')}/{name}.parquet")
+        fs = p.getFileSystem(conf)
+        if not fs.exists(p):
+            parts.append(f"{name}:absent")
+            continue
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            st = files.next()
+            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode("utf-8")).hexdigest()[:20]
+
+
+class SharedWarehouses:
+    """Completed warehouses keyed by an input fingerprint, for jobs that only read them.
+
+    A build runs in its own attempt folder and is published by appending a completion
+    marker; readers use the newest marked attempt, so a failed build is never read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _marker(self, key: str) -> str:
+        return f"{self.root}/{key}/_complete"
+
+    def get_or_build(self, key: str, build) -> Warehouse:
+        marker = self._marker(key)
+        probe = Warehouse(self.spark, f"{self.root}/{key}")
+        if probe.exists(marker):
+            row = self.spark.read.parquet(marker).orderBy(F.col("at").desc()).first()
+            if row is not None:
+                return Warehouse(self.spark, f"{self.root}/{key}/{row['attempt']}")
+        attempt = f"attempt-{uuid.uuid4().hex[:12]}"
+        wh = Warehouse(self.spark, f"{self.root}/{key}/{attempt}")
+        build(wh)
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        self.spark.createDataFrame([(attempt, now)], "attempt string, at timestamp_ntz").write.mode("append").parquet(marker)
+        return wh

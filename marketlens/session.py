@@ -16,6 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # HTML pages are tens of kilobytes; keep Arrow batches for the card scan modest.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 

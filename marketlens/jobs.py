@@ -510,3 +510,9 @@ def incremental_load(spark, sf_dir):
     from marketlens.streaming.incremental import run_incremental
 
     return run_incremental(spark, sf_dir, _warehouse(spark, "incremental"), SEED)
+
+
+def catalog_versions(spark, sf_dir):
+    wh = stored_warehouse(spark, sf_dir)
+    rows = spark.read.parquet(wh.path("all_products"))
+    return reports.catalog_versions(wh.commits(), rows)

@@ -190,20 +190,31 @@ def _date_array(dates: list[dt.date]) -> Column:
     return F.array(*[F.lit(d) for d in dates]).cast("array<date>")
 
 
+def _date_index(spark, dates: list[dt.date]) -> DataFrame:
+    """(date, 1-based position) of the load dates: a calendar-sized, checked dimension."""
+    return F.broadcast(spark.createDataFrame([(d, i + 1) for i, d in enumerate(dates)], "_d date, _idx int"))
+
+
 def catalog_by_date(catalog: DataFrame, group_rows: DataFrame, dates: list[dt.date]) -> DataFrame:
-    """The whole catalog as it stood after each load date: (version_date, catalog columns).
+    """The whole catalog as it stood after each load date: (version_date, version_index,
+    catalog columns).
 
     Each occurrence is valid from its load date until the key's next occurrence; it is
-    expanded only over the load dates in that interval, found by position in the literal
-    date array, so the work is proportional to the output.
+    expanded only over the load dates in that interval (found by a broadcast lookup of the
+    date's position), so the work is proportional to the output.
     """
     n = len(dates)
     if n == 0:
-        return catalog.limit(0).select(F.lit(None).cast("date").alias("version_date"), *schemas.CATALOG_COLUMNS)
+        return catalog.limit(0).select(
+            F.lit(None).cast("date").alias("version_date"), F.lit(None).cast("int").alias("version_index"),
+            *schemas.CATALOG_COLUMNS,
+        )
+    spark = catalog.sparkSession
     arr = _date_array(dates)
+    index = _date_index(spark, dates)
     w = Window.partitionBy("name", "source").orderBy("_o_rank", "_o_date")
-    start = F.when(F.col("_o_rank") == 0, F.lit(1)).otherwise(F.array_position(arr, F.col("_o_date")).cast("int"))
-    occ = occurrences(catalog, group_rows).withColumn("_from", start)
+    occ = occurrences(catalog, group_rows).join(index, F.col("_o_date") == F.col("_d"), "left")
+    occ = occ.withColumn("_from", F.when(F.col("_o_rank") == 0, F.lit(1)).otherwise(F.col("_idx")))
     occ = occ.withColumns(
         {
             "_to": F.coalesce(F.lead("_from").over(w) - 1, F.lit(n)),
@@ -212,14 +223,18 @@ def catalog_by_date(catalog: DataFrame, group_rows: DataFrame, dates: list[dt.da
     )
     span = F.when(F.col("_to") >= F.col("_from"), F.sequence("_from", "_to")).otherwise(F.array().cast("array<int>"))
     keyed = occ.select("*", F.explode(span).alias("_i")).select(
-        F.element_at(arr, F.col("_i")).alias("version_date"), *_catalog_from_structs()
+        F.element_at(arr, F.col("_i")).alias("version_date"), F.col("_i").alias("version_index"),
+        *_catalog_from_structs(),
     )
     null_stored = catalog.filter(F.col("source").isNull()).select(
-        F.explode(arr).alias("version_date"), *schemas.CATALOG_COLUMNS
-    )
-    null_new = group_rows.filter(F.col("source").isNull()).select(
-        F.explode(F.slice(arr, F.array_position(arr, F.col("crawl_date")).cast("int"), n)).alias("version_date"),
-        *schemas.CATALOG_COLUMNS,
+        F.posexplode(arr).alias("_p", "version_date"), *schemas.CATALOG_COLUMNS
+    ).select("version_date", (F.col("_p") + 1).cast("int").alias("version_index"), *schemas.CATALOG_COLUMNS)
+    null_new = (
+        group_rows.filter(F.col("source").isNull())
+        .join(index, F.col("crawl_date") == F.col("_d"))
+        .select(F.explode(F.sequence("_idx", F.lit(n))).alias("_i"), *schemas.CATALOG_COLUMNS)
+        .select(F.element_at(arr, F.col("_i")).alias("version_date"), F.col("_i").alias("version_index"),
+                *schemas.CATALOG_COLUMNS)
     )
     return keyed.unionByName(null_stored).unionByName(null_new)
 

@@ -294,3 +294,23 @@ def classified_names(*tables: DataFrame) -> DataFrame:
         names = n if names is None else names.unionByName(n)
     names = names.distinct()
     return names.select("name", classify_brand(F.col("name")).alias("brand"), classify_category(F.col("name")).alias("category"))
+
+
+def catalog_versions(commits: DataFrame, catalog_rows: DataFrame) -> DataFrame:
+    """Committed catalog versions with their load date and row count, newest first.
+
+    catalog_rows is the whole versioned catalog folder (with its version and run
+    partition columns); only committed (version, run) pairs are reported.
+    """
+    committed = commits.filter(F.col("table_name") == "all_products").select("version", "run", "version_date", "committed_at")
+    sizes = catalog_rows.groupBy("version", "run").agg(
+        F.count(F.lit(1)).alias("products"),
+        F.count_if(F.col("source").isNull()).alias("null_source_products"),
+        F.count_if(F.size("imputed_fields") > 0).alias("products_with_estimates"),
+    )
+    return committed.join(sizes, ["version", "run"], "left").select(
+        "version", "version_date", "committed_at",
+        F.coalesce("products", F.lit(0).cast("bigint")).alias("products"),
+        F.coalesce("null_source_products", F.lit(0).cast("bigint")).alias("null_source_products"),
+        F.coalesce("products_with_estimates", F.lit(0).cast("bigint")).alias("products_with_estimates"),
+    )

@@ -88,9 +88,8 @@ class Warehouse:
         latest = self.latest("all_products")
         base = 0 if latest is None else latest[0] + 1
         run = uuid.uuid4().hex[:12]
-        arr = F.array(*[F.lit(d) for d in dates]).cast("array<date>")
         out = versions.withColumns(
-            {"version": (F.array_position(arr, F.col("version_date")) - 1 + F.lit(base)).cast("bigint"), "run": F.lit(run)}
+            {"version": (F.col("version_index") - 1 + F.lit(base)).cast("bigint"), "run": F.lit(run)}
         )
         # Rebalance lets adaptive execution size the files per version: small versions are
         # coalesced, a large one is split across tasks.

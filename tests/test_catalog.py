@@ -111,3 +111,14 @@ def test_one_pass_equals_fold_and_daily_loads(spark, tmp_path, seed):
         assert sum(1 for r in cat if r["source"] is None) == want_nulls
         hist = {(r["name"], r["source"], r["crawl_date"]): r["price"] for r in wh.read_history().collect()}
         assert hist == want_hist
+
+
+def test_catalog_versions_report(spark, work_dir):
+    from marketlens.plans.reports import catalog_versions
+
+    wh = empty_warehouse(spark, work_dir)
+    ts = fixed_run_time(dt.datetime(2025, 3, 1))
+    load_batches(wh, rows(spark, [(D1, 0, "A", "S", 1, 4.0, 1), (D2, 0, "B", None, 2, 4.0, 1)]), ts)
+    out = {r["version_date"]: r for r in catalog_versions(wh.commits(), spark.read.parquet(wh.path("all_products"))).collect()}
+    assert out[None]["products"] == 0
+    assert out[D1]["products"] == 1 and out[D2]["products"] == 2 and out[D2]["null_source_products"] == 1

@@ -35,8 +35,8 @@ def _as_number(v: Column) -> Column:
     )
 
 
-def jsonld_rating_expr(html: Column) -> Column:
-    """STRUCT<review_count BIGINT, review_score DOUBLE, found BOOLEAN> for one page."""
+def first_usable_candidate(html: Column) -> Column:
+    """STRUCT<ok, review_count, review_score> of the first usable aggregateRating, or NULL."""
     blocks = F.filter(F.transform(F.regexp_extract_all(html, F.lit(JSONLD_BLOCK), 1), strip_unicode), lambda b: b != "")
     parsed = F.transform(
         blocks,
@@ -65,7 +65,11 @@ def jsonld_rating_expr(html: Column) -> Column:
             F.when(ok, value).alias("review_score"),
         )
 
-    first = F.try_element_at(F.filter(F.transform(candidates, score), lambda s: s["ok"]), F.lit(1))
+    return F.try_element_at(F.filter(F.transform(candidates, score), lambda s: s["ok"]), F.lit(1))
+
+
+def rating_from_first(first: Column) -> Column:
+    """The final rating struct from the first usable candidate (zeros when there is none)."""
     return F.struct(
         F.coalesce(first["review_count"], F.lit(0).cast("bigint")).alias("review_count"),
         F.coalesce(first["review_score"], F.lit(0.0)).alias("review_score"),
@@ -73,10 +77,16 @@ def jsonld_rating_expr(html: Column) -> Column:
     )
 
 
+def with_rating(df: DataFrame, html: str = "html", out: str = "_r") -> DataFrame:
+    """Add the rating struct; the JSON-LD search runs once per page, in its own projection."""
+    return df.withColumn("_first", first_usable_candidate(F.col(html))).withColumn(
+        out, rating_from_first(F.col("_first"))
+    ).drop("_first")
+
+
 def jsonld_rating(product_pages: DataFrame) -> DataFrame:
     """One row per product page fetch: fetch_id, review_count, review_score, found."""
-    r = jsonld_rating_expr(F.col("html"))
-    return product_pages.select("fetch_id", r.alias("_r")).select(
+    return with_rating(product_pages.select("fetch_id", "html")).select(
         "fetch_id", "_r.review_count", "_r.review_score", "_r.found"
     )
 
@@ -87,9 +97,11 @@ def first_success_ratings(product_pages: DataFrame) -> DataFrame:
     Ratings are computed on the map side, so only a few small columns are shuffled; min_by
     combines partially, so a URL that recurs on every page does not make a hot reducer.
     """
-    ok = product_pages.filter(F.col("status").between(200, 299)).select(
-        "crawl_date", "product_url", "fetched_at", "fetch_id", jsonld_rating_expr(F.col("html")).alias("_r")
-    )
+    ok = with_rating(
+        product_pages.filter(F.col("status").between(200, 299)).select(
+            "crawl_date", "product_url", "fetched_at", "fetch_id", "html"
+        )
+    ).drop("html")
     return ok.groupBy("crawl_date", "product_url").agg(
         F.min_by(F.col("_r"), F.struct("fetched_at", "fetch_id")).alias("_r")
     ).select("crawl_date", "product_url", "_r.review_count", "_r.review_score", "_r.found")
@@ -107,3 +119,8 @@ def attach_reviews(cards: DataFrame, product_pages: DataFrame) -> DataFrame:
         F.coalesce("_rs", F.lit(0.0)).alias("review_score"),
         F.coalesce("_rated", F.lit(False)).alias("rated"),
     )
+
+
+def jsonld_rating_expr(html: Column) -> Column:
+    """The rating struct as one expression (for places that cannot add a projection)."""
+    return rating_from_first(first_usable_candidate(html))

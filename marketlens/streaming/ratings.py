@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import schemas
-from marketlens.sources.jsonld import jsonld_rating_expr
+from marketlens.sources.jsonld import with_rating
 from marketlens.streaming.sinks import latest_per_key, read_landed_stream, write_batch
 
 KEYS = ["crawl_date", "product_url"]
@@ -21,11 +21,12 @@ def run_ratings(spark: SparkSession, base_dir: str, work_dir: str, max_files: in
     """
     pages = read_landed_stream(spark, base_dir, "product_pages", schemas.PRODUCT_PAGES, max_files)
     ok = F.col("status").between(200, 299)
-    flagged = pages.select(
+    rated = with_rating(pages.select(*KEYS, "status", "fetched_at", "fetch_id", "html"), out="_rating")
+    flagged = rated.select(
         *KEYS,
         ok.alias("ok"),
         F.when(ok, F.struct("fetched_at", "fetch_id")).alias("_order"),
-        F.when(ok, jsonld_rating_expr(F.col("html"))).alias("_r"),
+        F.when(ok, F.col("_rating")).alias("_r"),
     )
     agg = flagged.groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("fetches"),

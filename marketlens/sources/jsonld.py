@@ -77,9 +77,13 @@ def rating_from_first(first: Column) -> Column:
     )
 
 
-def with_rating(df: DataFrame, html: str = "html", out: str = "_r") -> DataFrame:
-    """Add the rating struct; the JSON-LD search runs once per page, in its own projection."""
-    return df.withColumn("_first", first_usable_candidate(F.col(html))).withColumn(
+def with_rating(df: DataFrame, html: str = "html", out: str = "_r", only_if: Column | None = None) -> DataFrame:
+    """Add the rating struct; the JSON-LD search runs once per page, in its own projection,
+    and only on rows meeting only_if when given (others get NULL)."""
+    first = first_usable_candidate(F.col(html))
+    if only_if is not None:
+        first = F.when(only_if, first)
+    return df.withColumn("_first", first).withColumn(
         out, rating_from_first(F.col("_first"))
     ).drop("_first")
 

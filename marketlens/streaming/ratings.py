@@ -21,7 +21,7 @@ def run_ratings(spark: SparkSession, base_dir: str, work_dir: str, max_files: in
     """
     pages = read_landed_stream(spark, base_dir, "product_pages", schemas.PRODUCT_PAGES, max_files)
     ok = F.col("status").between(200, 299)
-    rated = with_rating(pages.select(*KEYS, "status", "fetched_at", "fetch_id", "html"), out="_rating")
+    rated = with_rating(pages.select(*KEYS, "status", "fetched_at", "fetch_id", "html"), out="_rating", only_if=ok)
     flagged = rated.select(
         *KEYS,
         ok.alias("ok"),

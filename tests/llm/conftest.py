@@ -1,0 +1 @@
+"""Shares the fixtures of the whole suite."""

@@ -1,7 +1,8 @@
 """Parsers for prices and sold counts as the two marketplaces write them.
 
 API values arrive as variants (number, string or null); HTML values as rendered text.
-All parsers accept ASCII digits only and never fail on dirty input.
+All parsers accept ASCII digits only and never fail on dirty input: a number too large for a
+BIGINT counts as unreadable.
 """
 
 from __future__ import annotations
@@ -21,10 +22,11 @@ def _is_number(kind: Column) -> Column:
 
 
 def _truncate_number(v: Column) -> Column:
-    """A JSON number truncated toward zero, as BIGINT."""
+    """A JSON number truncated toward zero, as BIGINT; 0 if it doesn't fit."""
     return F.coalesce(
         F.try_variant_get(v, "$", "bigint"),
-        F.try_variant_get(v, "$", "double").cast("bigint"),
+        F.try_variant_get(v, "$", "double").try_cast("bigint"),
+        F.lit(0).cast("bigint"),
     )
 
 
@@ -70,7 +72,7 @@ def _has_thousands(s: Column) -> Column:
 def _text_sold_loose(s: Column) -> Column:
     value = _first_number_run(s).try_cast("double")
     scaled = F.when(_has_thousands(s), value * F.lit(1000.0)).otherwise(value)
-    return F.coalesce(scaled.cast("bigint"), F.lit(0).cast("bigint"))
+    return F.coalesce(scaled.try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def parse_sold_loose(sold_raw: Column) -> Column:
@@ -90,7 +92,7 @@ def parse_sold_strict(sold_text: Column) -> Column:
     without it the run must be a whole integer; anything else gives 0."""
     run = _first_number_run(sold_text)
     thousands = F.coalesce(
-        (run.try_cast("double") * F.lit(1000.0)).cast("bigint"), F.lit(0).cast("bigint")
+        (run.try_cast("double") * F.lit(1000.0)).try_cast("bigint"), F.lit(0).cast("bigint")
     )
     whole = F.when(run.rlike(r"^[0-9]+$"), run.try_cast("bigint"))
     return F.coalesce(

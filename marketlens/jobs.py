@@ -8,6 +8,9 @@ crawl date as run date, run time at midnight of the run date.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+from dataclasses import replace
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +29,7 @@ from marketlens.operators import batch as batch_ops
 from marketlens.operators import catalog as cat
 from marketlens.operators import enrich as en
 from marketlens.operators import listings as li
+from marketlens.operators.enrich import DEFAULT_PARAMS
 from marketlens.plans import load, reports
 from marketlens.plans.store import SharedWarehouses, Warehouse, input_fingerprint
 from marketlens.plans.tables import ensure_tables as ensure_tables_at
@@ -39,6 +43,8 @@ SEED = load.DEFAULT_SEED
 
 
 def _tables(spark: SparkSession, sf_dir: str) -> LandedTables:
+    # Marketplace JSON repeats keys inside products, which the parser refuses unless told otherwise.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return LandedTables(spark, sf_dir)
 
 
@@ -267,14 +273,11 @@ def collapse_duplicates(spark, sf_dir):
     return batch_ops.collapse_duplicates(load.batch_rows(_tables(spark, sf_dir), SEED))
 
 
-def _groups_of(t, d):
-    rows = load.batch_rows(t, SEED).filter(F.col("crawl_date") == F.lit(d))
-    return batch_ops.collapse_duplicates(rows)
-
-
-def match_catalog(spark, sf_dir):
+def match_catalog(spark, sf_dir, run_date: dt.date | None = None, seed: int = SEED):
+    """run_date defaults to the latest planned crawl date, here and in the jobs below."""
     t = _tables(spark, sf_dir)
-    return cat.match_catalog(t.catalog_legacy, _groups_of(t, latest_plan_date(t)))
+    day = replace(t, dates=(run_date or latest_plan_date(t),))
+    return cat.match_catalog(t.catalog_legacy, batch_ops.collapse_duplicates(load.batch_rows(day, seed)))
 
 
 def stamp_keys(spark, sf_dir):
@@ -300,24 +303,26 @@ def insert_if_absent(spark, sf_dir):
 # -- loads ------------------------------------------------------------------------
 
 
-def daily_load(spark, sf_dir):
+def daily_load(spark, sf_dir, run_date: dt.date | None = None, seed: int = SEED):
     t = _tables(spark, sf_dir)
-    return load.daily_load(_warehouse(spark, "daily-load"), t, latest_plan_date(t), SEED)
+    return load.daily_load(_warehouse(spark, "daily-load"), t, run_date or latest_plan_date(t), seed)
 
 
-def upsert_products(spark, sf_dir):
+def upsert_products(spark, sf_dir, run_date: dt.date | None = None, seed: int = SEED):
     t = _tables(spark, sf_dir)
     wh = _warehouse(spark, "upsert")
-    load.daily_load_outcome(wh, t, latest_plan_date(t), SEED)
+    load.daily_load_outcome(wh, t, run_date or latest_plan_date(t), seed)
     return wh.read_catalog()
 
 
-def snapshot_history(spark, sf_dir):
+def snapshot_history(spark, sf_dir, run_date: dt.date | None = None, seed: int = SEED):
     t = _tables(spark, sf_dir)
-    outcome = load.daily_load_outcome(_warehouse(spark, "snapshot"), t, latest_plan_date(t), SEED)
-    if outcome.added is None:
-        return spark.createDataFrame([], schemas.PRICE_HISTORY).drop("id")
-    return outcome.added.drop("id")
+    outcome = load.daily_load_outcome(_warehouse(spark, "snapshot"), t, run_date or latest_plan_date(t), seed)
+    added = spark.createDataFrame([], schemas.PRICE_HISTORY) if outcome.added is None else outcome.added
+    return added.select(
+        "name", "source", "crawl_date", "price", "sold_count", "review_count", "review_score", "brand", "category",
+        "created_at", "est_monthly_revenue",
+    )
 
 
 def empty_batch_gate(spark, sf_dir):
@@ -332,12 +337,19 @@ LOAD_INPUTS = ("crawl_plan", "api_pages", "listing_pages", "product_pages", "sho
                "price_archive", "sale_periods")
 
 
+def rules_digest() -> str:
+    """A digest of this package's own code for listings and loads, so that a changed rule rebuilds stored loads."""
+    root = Path(__file__).parent
+    files = sorted(p for part in ("functions", "sources", "operators", "plans") for p in (root / part).glob("*.py"))
+    return hashlib.sha256(b"".join(p.read_bytes() for p in files)).hexdigest()
+
+
 def stored_warehouse(spark, sf_dir, seed=SEED) -> Warehouse:
     """The warehouse a backfill of these landed tables built; rebuilt when the inputs change.
 
     Reports read stored tables, as they would in production, instead of reloading.
     """
-    key = input_fingerprint(spark, sf_dir, LOAD_INPUTS, f"{sf_dir}|seed={seed}")
+    key = input_fingerprint(spark, sf_dir, LOAD_INPUTS, f"{sf_dir}|seed={seed}|{DEFAULT_PARAMS}|{rules_digest()}")
     shared = SharedWarehouses(spark, f"{checkpoint_root(spark)}/marketlens-warehouses")
     return shared.get_or_build(key, lambda wh: load.backfill(wh, _tables(spark, sf_dir), seed))
 

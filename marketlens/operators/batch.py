@@ -71,7 +71,7 @@ def failed_dates(rows: DataFrame) -> list:
     """Crawl dates whose batch breaks a rule (a small driver-side list for the error)."""
     flags = violation_flags(rows)
     bad = rows.filter(flags["name_null"] | flags["int_overflow"] | flags["score_overflow"])
-    return [r["crawl_date"] for r in bad.select("crawl_date").distinct().limit(1000).collect()]
+    return [r["crawl_date"] for r in bad.select("crawl_date").distinct().collect()]
 
 
 def require_valid(rows: DataFrame) -> None:
@@ -80,10 +80,6 @@ def require_valid(rows: DataFrame) -> None:
         raise BatchRejected(f"batch rejected for crawl dates {sorted(dates)}; nothing was written")
 
 
-def _pick_flags(flags, names) -> F.Column:
-    return F.filter(F.array(*[F.lit(n) for n in names]), lambda x: F.array_contains(flags, x)) if names else F.array().cast("array<string>")
-
-
 def merge_flags(kept_flags, refreshed_flags) -> F.Column:
     """Flags of kept columns from one row and of refreshed columns from another, in step order."""
     return F.filter(

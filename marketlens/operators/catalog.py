@@ -41,9 +41,6 @@ HISTORY_ADDED = (
 )
 STORED_TYPES = {f.name: f.dataType.simpleString() for f in schemas.CATALOG.fields}
 
-# Load dates are a calendar-sized list; beyond this the caller must split the backfill.
-MAX_LOAD_DATES = 20_000
-
 _SIGN_BIT = -9223372036854775808
 
 
@@ -162,28 +159,9 @@ def match_catalog(catalog: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def final_catalog(catalog: DataFrame, group_rows: DataFrame) -> DataFrame:
-    """The catalog after applying every day's groups in date order."""
-    order = F.struct("_o_rank", "_o_date")
-    keyed = (
-        occurrences(catalog, group_rows)
-        .groupBy("name", "source")
-        .agg(F.min_by("_k", order).alias("_k"), F.max_by("_r", order).alias("_r"))
-        .select(*_catalog_from_structs())
-    )
-    null_stored = catalog.filter(F.col("source").isNull()).select(*schemas.CATALOG_COLUMNS)
-    null_new = group_rows.filter(F.col("source").isNull()).select(*schemas.CATALOG_COLUMNS)
-    return keyed.unionByName(null_stored).unionByName(null_new)
-
-
 def load_date_list(group_rows: DataFrame) -> list[dt.date]:
-    """The sorted distinct load dates: a calendar-sized list, checked against a bound."""
-    dates = sorted(
-        r["crawl_date"] for r in group_rows.select("crawl_date").distinct().limit(MAX_LOAD_DATES + 1).collect()
-    )
-    if len(dates) > MAX_LOAD_DATES:
-        raise ValueError(f"more than {MAX_LOAD_DATES} load dates in one call; split the range")
-    return dates
+    """The sorted distinct load dates: one value per day of crawling."""
+    return sorted(r["crawl_date"] for r in group_rows.select("crawl_date").distinct().collect())
 
 
 def _date_array(dates: list[dt.date]) -> Column:

@@ -111,8 +111,8 @@ def rating_split(df: DataFrame) -> DataFrame:
 
 def impute_list_price(df: DataFrame, seed: int, p: ImputeParams = DEFAULT_PARAMS) -> DataFrame:
     a, b = p.list_ratio
-    ratio = F.lit(a) + F.lit(b - a) * _u(seed, "list_ratio")
-    raw = (F.col("price").cast("double") * ratio).cast("bigint")
+    ratio = F.lit(a) + F.lit(round(b - a, 9)) * _u(seed, "list_ratio")
+    raw = (F.col("price").cast("double") * ratio).try_cast("bigint")
     value = (F.floor(raw / F.lit(1000.0)) * F.lit(1000)).cast("bigint")
     cond = F.coalesce(
         F.col("original_price").isNull() | (F.col("original_price") == 0) | (F.col("original_price") <= F.col("price")),
@@ -128,7 +128,7 @@ def discount_rate(df: DataFrame) -> DataFrame:
     op = F.col("original_price").cast("double")
     pct = ((op - F.col("price").cast("double")) / op) * F.lit(100.0)
     return df.withColumn(
-        "discount_rate", F.when(F.col("original_price").isNull() | (F.col("original_price") == 0), None).otherwise(pct.cast("int"))
+        "discount_rate", F.when(F.col("original_price").isNull() | (F.col("original_price") == 0), None).otherwise(pct.try_cast("int"))
     )
 
 
@@ -152,21 +152,17 @@ def impute_shipping(df: DataFrame, seed: int, p: ImputeParams = DEFAULT_PARAMS,
 
 def impute_shop(df: DataFrame, seed: int, shop_pool: DataFrame) -> DataFrame:
     """A listing without a shop takes pool slot floor(k * u) of its source; an observed
-    location stays. The pool is a small dimension joined by broadcast."""
-    from marketlens.plans.dims import small_dimension
-
+    location stays."""
     pool = shop_pool.filter(F.col("source").isNotNull()).dropDuplicates(["source", "slot"])
-    pool = small_dimension(pool)
     sizes = pool.groupBy("source").agg(F.count(F.lit(1)).alias("_k"))
     pick = pool.select(
         "source", F.col("slot").alias("_slot"), F.col("shop_name").alias("_pool_name"),
         F.col("shop_location").alias("_pool_location"),
     )
-    # Both sides derive from the checked pool, so they are no larger than it.
-    with_k = df.join(F.broadcast(sizes), "source", "left").withColumn(
+    with_k = df.join(sizes, "source", "left").withColumn(
         "_slot", F.floor(F.col("_k") * _u(seed, "shop_slot")).cast("int")
     )
-    joined = with_k.join(F.broadcast(pick), ["source", "_slot"], "left")
+    joined = with_k.join(pick, ["source", "_slot"], "left")
     need = _blank("shop_name") & F.col("_pool_name").isNotNull()
     loc_need = need & _blank("shop_location")
     return joined.withColumns(
@@ -191,7 +187,7 @@ def impute_stock(df: DataFrame, seed: int, p: ImputeParams = DEFAULT_PARAMS) ->
 def monthly_revenue(df: DataFrame) -> DataFrame:
     """trunc(price * (sold_count * 0.05)): five percent of lifetime units in a month."""
     value = F.col("price").cast("double") * (F.col("sold_count").cast("double") * F.lit(0.05))
-    return df.withColumn("est_monthly_revenue", value.cast("bigint"))
+    return df.withColumn("est_monthly_revenue", value.try_cast("bigint"))
 
 
 STEPS = (

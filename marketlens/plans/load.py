@@ -9,7 +9,7 @@ appends each date's snapshot to the history, and reports per date.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -140,8 +140,6 @@ def daily_load(
 
     An empty batch writes nothing and reports zeros. Rerunning a date adds no history.
     """
-    prepare_warehouse(wh, tables, run_ts)
-    rows = batch_rows(tables, seed, True, params).filter(F.col("crawl_date") == F.lit(run_date))
     return daily_load_outcome(wh, tables, run_date, seed, run_ts, params).summary
 
 
@@ -155,7 +153,7 @@ def daily_load_outcome(
 ) -> LoadOutcome:
     """daily_load with its written catalog versions and inserted history rows."""
     prepare_warehouse(wh, tables, run_ts)
-    rows = batch_rows(tables, seed, True, params).filter(F.col("crawl_date") == F.lit(run_date))
+    rows = batch_rows(replace(tables, dates=(run_date,)), seed, True, params)
     ts_of = fixed_run_time(run_ts) if run_ts else run_time_at()
     outcome = load_batches(wh, rows, ts_of)
     if not outcome.dates:

@@ -52,12 +52,14 @@ def rating_quality(catalog: DataFrame) -> DataFrame:
 
 
 def _previous(history: DataFrame) -> DataFrame:
-    w = Window.partitionBy("name", "source").orderBy("crawl_date")
+    """Adds the previous snapshot's values; rows without a date neither have nor are a previous one."""
+    dated = F.col("crawl_date").isNotNull()
+    w = Window.partitionBy("name", "source", dated).orderBy("crawl_date")
     return history.withColumns(
         {
-            "prev_date": F.lag("crawl_date").over(w),
-            "prev_price": F.lag("price").over(w),
-            "_prev_sold": F.lag("sold_count").over(w),
+            "prev_date": F.when(dated, F.lag("crawl_date").over(w)),
+            "prev_price": F.when(dated, F.lag("price").over(w)),
+            "_prev_sold": F.when(dated, F.lag("sold_count").over(w)),
         }
     )
 
@@ -99,9 +101,7 @@ def period_days(periods: DataFrame) -> DataFrame:
 
 def sale_period_prices(history: DataFrame, periods: DataFrame) -> DataFrame:
     """Snapshot prices by sale period and category; overlapping periods each count a row."""
-    from marketlens.plans.dims import small_dimension
-
-    days = small_dimension(period_days(periods))
+    days = period_days(periods)
     return (
         history.select("crawl_date", "category", "price")
         .join(days, "crawl_date")
@@ -211,7 +211,7 @@ def fetch_success_rate(product_pages: DataFrame) -> DataFrame:
     return g.withColumn("success_share", F.col("successes").cast("double") / F.col("attempts").cast("double"))
 
 
-def approx_distinct_products(listings: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_products(listings: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact listing counts and HyperLogLog++ distinct-name estimates per day and source."""
     return listings.groupBy("crawl_date", "source").agg(
         F.count(F.lit(1)).alias("listings"), F.approx_count_distinct("name", rsd).alias("distinct_names")
@@ -238,7 +238,7 @@ def daily_category_price_index(history: DataFrame) -> DataFrame:
     g = history.groupBy("crawl_date", "source", "category").agg(
         F.count(F.lit(1)).alias("products"), F.count("price").alias("priced"), F.avg("price").alias("avg_price")
     )
-    w = Window.partitionBy("source", "category").orderBy("crawl_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = Window.partitionBy("source", "category").orderBy(F.asc_nulls_last("crawl_date")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     base = F.first("avg_price", ignorenulls=True).over(w)
     return g.withColumn("index", F.try_divide(F.col("avg_price"), F.nullif(base, F.lit(0.0))))
 

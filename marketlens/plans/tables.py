@@ -36,6 +36,17 @@ def ensure_tables(spark: SparkSession, locations: dict[str, str]) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, existed boolean, columns int")
 
 
+# Quotes are doubled, as spreadsheets and BI tools expect, and outer blanks stay.
+CSV = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Reads an exported CSV folder back: an empty field is NULL, a quoted empty field is empty text."""
+    # Quoted or not, an empty field equal to the null value would be NULL, so name one that never occurs.
+    reader = spark.read.options(header=True, multiLine=True, nullValue="\u0001", emptyValue="", **CSV)
+    return (reader.schema(schema) if schema else reader).csv(path)
+
+
 def _csv_ready(df: DataFrame) -> DataFrame:
     """Arrays as JSON text; dates and timestamps as ISO text."""
     cols = []
@@ -58,14 +69,12 @@ def export_table(df: DataFrame, out_dir: str, name: str, partition_by: str | Non
     if partition_by:
         pq = pq.partitionBy(partition_by)
     pq.parquet(f"{out_dir}/parquet/{name}")
-    csv = _csv_ready(df).write.mode("error").option("header", True).option("encoding", "UTF-8").option(
-        "nullValue", ""
-    ).option("emptyValue", '""').option("dateFormat", "yyyy-MM-dd")
+    csv = _csv_ready(df).write.mode("error").option("header", True).option("encoding", "UTF-8").options(nullValue="", emptyValue='""', **CSV).option("dateFormat", "yyyy-MM-dd")
     if partition_by:
         csv = csv.partitionBy(partition_by)
     csv.csv(f"{out_dir}/csv/{name}")
     results.append((name, "parquet", spark.read.parquet(f"{out_dir}/parquet/{name}").count()))
-    results.append((name, "csv", spark.read.option("header", True).csv(f"{out_dir}/csv/{name}").count()))
+    results.append((name, "csv", read_csv(spark, f"{out_dir}/csv/{name}").count()))
     return results
 
 

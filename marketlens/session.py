@@ -15,6 +15,8 @@ RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
+    # Marketplace JSON repeats keys inside products; the last one counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
     # HTML pages are tens of kilobytes; keep Arrow batches for the card scan modest.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",

@@ -92,10 +92,10 @@ def api_fields(scan: DataFrame) -> DataFrame:
     qs = _vget(item, "$.quantity_sold")
     qs_value = sql_null_if_json_null(_vget(item, "$.quantity_sold.value"))
     orig = sql_null_if_json_null(_vget(item, "$.original_price"))
-    orig_num = F.coalesce(_vget(orig, "$", "bigint"), _vget(orig, "$", "double").cast("bigint"))
+    orig_num = F.coalesce(_vget(orig, "$", "bigint"), _vget(orig, "$", "double").try_cast("bigint"))
     orig_is_number = F.schema_of_variant(orig).rlike("^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)")
     list_v = sql_null_if_json_null(_vget(item, "$.list_price"))
-    list_num = F.coalesce(_vget(list_v, "$", "bigint"), _vget(list_v, "$", "double").cast("bigint"))
+    list_num = F.coalesce(_vget(list_v, "$", "bigint"), _vget(list_v, "$", "double").try_cast("bigint"))
     objects = scan.filter(_is_object(item))
     return objects.select(
         "crawl_date",

@@ -11,6 +11,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import product
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -76,21 +77,18 @@ class _CardParser(HTMLParser):
         self.hidden_depth: int | None = None
 
     # -- helpers ---------------------------------------------------------
-    def _field_for(self, tag: str, attrs: dict) -> str | None:
+    def _fields_for(self, tag: str, attrs: dict) -> list[str]:
         sel = self.sel
         if tag == sel.link_tag and sel.link_attr in attrs:
-            return "name_raw"
+            return ["name_raw"]
         if tag == sel.field_tag:
             classes = (attrs.get("class") or "").split()
-            if sel.price_class in classes:
-                return "price_raw"
-            if sel.list_price_class in classes:
-                return "original_price_raw"
-            if sel.sold_class in classes:
-                return "sold_raw"
-            if sel.location_class in classes:
-                return "shop_location_raw"
-        return None
+            marks = {
+                sel.price_class: "price_raw", sel.list_price_class: "original_price_raw",
+                sel.sold_class: "sold_raw", sel.location_class: "shop_location_raw",
+            }
+            return [name for mark, name in marks.items() if mark in classes]
+        return []
 
     def _open(self, tag: str, attrs_list, void: bool) -> None:
         attrs = {k: (v if v is not None else "") for k, v in attrs_list}
@@ -99,9 +97,8 @@ class _CardParser(HTMLParser):
             card = _Card(depth=depth)
             self.open_cards.append(card)
             self.cards.append(card.values)
-        for card in self.open_cards:
-            name = self._field_for(tag, attrs)
-            if name is None or name in card.values or any(c.field_name == name for c in card.captures):
+        for card, name in product(self.open_cards, self._fields_for(tag, attrs)):
+            if name in card.values or any(c.field_name == name for c in card.captures):
                 continue
             if name == "name_raw":
                 card.values["product_url"] = attrs.get("href", "")

@@ -14,7 +14,7 @@ from marketlens.functions.text import strip_unicode
 
 # Script elements whose type attribute is written in double quotes as
 # application/ld+json, in any case, with content spanning lines.
-JSONLD_BLOCK = r'(?is)<script[^>]*?\btype="application/ld\+json"[^>]*>(.*?)</script>'
+JSONLD_BLOCK = r'(?is)<script[^>]*?\stype="application/ld\+json"[^>]*>(.*?)</script>'
 
 
 def _obj(v: Column) -> Column:
@@ -58,10 +58,11 @@ def first_usable_candidate(html: Column) -> Column:
         ar = F.try_variant_get(c, "$.aggregateRating", "variant")
         count = _as_number(F.try_variant_get(ar, "$.reviewCount", "variant"))
         value = _as_number(F.try_variant_get(ar, "$.ratingValue", "variant"))
-        ok = _non_empty_object(ar) & count.isNotNull() & value.isNotNull()
+        whole = count.try_cast("bigint")  # NULL for NaN, infinite and too large counts
+        ok = _non_empty_object(ar) & whole.isNotNull() & value.isNotNull()
         return F.struct(
             ok.alias("ok"),
-            F.when(ok, count.cast("bigint")).alias("review_count"),
+            F.when(ok, whole).alias("review_count"),
             F.when(ok, value).alias("review_score"),
         )
 

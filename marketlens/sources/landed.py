@@ -16,6 +16,7 @@ from marketlens import schemas
 
 API_SOURCE = "Tiki"
 HTML_SOURCE = "Lazada"
+DATED = ("crawl_plan", "api_pages", "listing_pages", "product_pages")
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -26,13 +27,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class LandedTables:
-    """Handles on the landed tables of one folder; each property is a lazy scan."""
+    """Handles on the landed tables of one folder; each property is a lazy scan.
+
+    With ``dates``, the plan and the pages are those of these crawl dates only. The filter sits at
+    the scan, before any parsing.
+    """
 
     spark: SparkSession
     base_dir: str
+    dates: tuple | None = None
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.base_dir, name)
+        df = read_table(self.spark, self.base_dir, name)
+        return df.filter(F.col("crawl_date").isin(*self.dates)) if self.dates is not None and name in DATED else df
 
     @property
     def crawl_plan(self) -> DataFrame:
@@ -108,9 +115,11 @@ def ingest_landed_pages(spark: SparkSession, base_dir: str, out_dir: str | None
             kept.write.mode("overwrite").partitionBy("crawl_date").parquet(f"{out_dir}/kept/{name}")
             bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine/{name}")
             # Count what was written, not a second evaluation of the input.
-            df = spark.read.parquet(f"{out_dir}/kept/{name}").select(
-                F.lit(None).cast("string").alias("_reason")
-            ).unionByName(spark.read.parquet(f"{out_dir}/quarantine/{name}").select(F.col("reason").alias("_reason")))
+            declared = spark.read.schema(schemas.LANDED[name]).parquet(f"{out_dir}/kept/{name}")
+            quarantined = spark.read.schema("reason string").parquet(f"{out_dir}/quarantine/{name}")
+            df = declared.select(F.lit(None).cast("string").alias("_reason")).unionByName(
+                quarantined.select(F.col("reason").alias("_reason"))
+            )
         counts.append(
             df.agg(
                 F.count(F.lit(1)).alias("rows_read"),
@@ -197,14 +206,14 @@ def distinct_plan(crawl_plan: DataFrame) -> DataFrame:
 
 def planned_pages(crawl_plan: DataFrame) -> DataFrame:
     """Every page the plan expects: (crawl_date, source, query, query_rank, page, max_products)."""
-    return distinct_plan(crawl_plan).select(
+    return distinct_plan(crawl_plan).filter("pages >= 1").select(
         "crawl_date",
         "source",
         "query",
         "query_rank",
         "max_products",
-        F.explode(F.sequence(F.lit(1), F.greatest(F.col("pages"), F.lit(0)))).alias("page"),
-    ).filter(F.col("page") >= 1)
+        F.explode(F.sequence(F.lit(1), F.col("pages"))).alias("page"),
+    )
 
 
 def page_manifest(crawl_plan: DataFrame, api_pages: DataFrame, listing_pages: DataFrame) -> DataFrame:

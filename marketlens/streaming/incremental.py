@@ -1,17 +1,19 @@
 """Loading landed pages as a stream, one crawl date at a time, in date order.
 
-The three page tables are read as one stream. Each micro-batch lands its rows in the
-job's own staging tables (its batch folder, overwritten on replay). A crawl date is
-closed once a landing fetched at or after date + lateness has been seen, or at the end
-of input; closed dates are loaded in ascending order with the same code as the daily
-load and recorded in the warehouse commit log, so a restart resumes after the last
-committed date and a replay loads nothing twice. A landing fetched at or after its date
-+ lateness is dropped and counted.
+The three page tables are read as one stream. Each micro-batch only lands its rows in staging tables,
+in a folder of its own that a replay overwrites. Once the available input is drained, every crawl date
+that isn't loaded yet is complete, whichever table or file its rows came in: these dates are loaded in
+ascending order with the code of the daily load. A date's summary is its entry in the commit log, so
+both are written in one step, and a restart resumes after the last committed date.
+
+A landing fetched at or after its date + lateness is dropped and counted, and so is one that arrives
+in a later run, after its date was loaded.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,10 +38,11 @@ class StagedTables:
     base: LandedTables
     staging: str
     lateness_days: int
+    dates: tuple
 
     def _pages(self, name: str) -> DataFrame:
         df = self.base.spark.read.schema(schemas.LANDED[name]).parquet(f"{self.staging}/{name}")
-        return df.filter(F.col("fetched_at") < F.date_add("crawl_date", self.lateness_days).cast("timestamp_ntz"))
+        return df.filter(F.col("crawl_date").isin(*self.dates)).filter(F.col("fetched_at") < F.date_add("crawl_date", self.lateness_days).cast("timestamp_ntz"))
 
     @property
     def spark(self):
@@ -47,7 +50,7 @@ class StagedTables:
 
     @property
     def crawl_plan(self):
-        return self.base.crawl_plan
+        return self.base.crawl_plan.filter(F.col("crawl_date").isin(*self.dates))
 
     @property
     def shop_pool(self):
@@ -78,7 +81,7 @@ class StagedTables:
         return self._pages("product_pages")
 
 
-def _stream(spark: SparkSession, base_dir: str, max_files: int) -> DataFrame:
+def _stream(spark: SparkSession, base_dir: str, max_files: int | None) -> DataFrame:
     parts = []
     for name in PAGE_TABLES:
         s = read_landed_stream(spark, base_dir, name, schemas.LANDED[name], max_files)
@@ -89,35 +92,45 @@ def _stream(spark: SparkSession, base_dir: str, max_files: int) -> DataFrame:
     return out
 
 
-def _loaded_dates(wh: Warehouse) -> set:
-    return {r["version_date"] for r in wh.commits().filter(F.col("table_name") == LOADED).select("version_date").collect()}
+def _loaded(wh: Warehouse) -> dict[dt.date, dict]:
+    """The committed dates with their summaries."""
+    rows = wh.commits().filter(F.col("table_name") == LOADED).select("version_date", "run").collect()
+    return {r["version_date"]: json.loads(r["run"]) for r in rows}
 
 
-def _dropped_counts(spark: SparkSession, staging: str, lateness: int) -> dict:
-    counts: dict = {}
-    for name in PAGE_TABLES:
-        df = spark.read.schema(schemas.LANDED[name]).parquet(f"{staging}/{name}")
-        late = df.filter(F.col("fetched_at") >= F.date_add("crawl_date", lateness).cast("timestamp_ntz"))
-        for r in late.groupBy("crawl_date").count().collect():
-            counts[r["crawl_date"]] = counts.get(r["crawl_date"], 0) + r["count"]
-    return counts
-
-
-def _load_closed(wh: Warehouse, tables: StagedTables, closed: list, seed: int) -> None:
-    """Load the closed dates, ascending, and commit each one."""
-    if not closed:
-        return
-    rows = load.batch_rows(tables, seed).filter(F.col("crawl_date").isin(closed))
+def _landings(spark: SparkSession, staging: str, lateness: int) -> dict[dt.date, dict[str, int]]:
+    """Per crawl date how many landings came, and how many of them in time."""
+    in_time = F.col("fetched_at") < F.date_add("crawl_date", lateness).cast("timestamp_ntz")
+    parts = [
+        spark.read.schema(schemas.LANDED[name]).parquet(f"{staging}/{name}").select("crawl_date", in_time.alias("ok"))
+        for name in PAGE_TABLES
+    ]
+    counts = parts[0].union(parts[1]).union(parts[2]).groupBy("crawl_date").agg(
+        F.count(F.lit(1)).alias("landed"), F.count_if("ok").alias("used")
+    )
+    return {r["crawl_date"]: {"landed": r["landed"], "used": r["used"]} for r in counts.collect()}
+
+
+def _load(wh: Warehouse, tables: StagedTables, seed: int) -> None:
+    """Loads the open dates, ascending, and commits each with its summary."""
+    rows = load.batch_rows(tables, seed)
     outcome = load.load_batches(wh, rows, load.run_time_at())
-    loaded = {r["run_date"]: r for r in outcome.summary.collect()}
-    dropped = _dropped_counts(wh.spark, tables.staging, tables.lateness_days)
-    summary = []
-    for d in closed:
-        r = loaded.get(d)
-        vals = (r["api_rows"], r["html_rows"], r["processed"], r["catalog_size"], r["history_added"]) if r else (0,) * 5
-        summary.append((d, *vals, dropped.get(d, 0)))
-    wh.spark.createDataFrame(summary, INCREMENTAL_SCHEMA).write.mode("append").parquet(wh.path("_incremental_summary"))
-    wh.commit(LOADED, [(0, d, "stream") for d in closed])
+    loaded = {r["run_date"]: r.asDict() for r in outcome.summary.collect()}
+    # A load that was stopped after its history was written finds nothing to add when it is repeated,
+    # so what a date added is told from the history itself.
+    dates = F.col("crawl_date").isin(*tables.dates)
+    now, before = (
+        {r["crawl_date"]: r["count"] for r in df.filter(dates).groupBy("crawl_date").count().collect()}
+        for df in (wh.read_history(), tables.price_archive)
+    )
+    landings = _landings(wh.spark, tables.staging, tables.lateness_days)
+    entries = []
+    for d in tables.dates:
+        row = loaded.get(d, {})
+        summary = {name: row.get(name, 0) for name in ("api_rows", "html_rows", "processed", "catalog_size")}
+        summary["history_added"] = now.get(d, 0) - before.get(d, 0) if row else 0
+        entries.append((0, d, json.dumps(summary | {"used": landings.get(d, {}).get("used", 0)})))
+    wh.commit(LOADED, entries)
 
 
 def run_incremental(
@@ -126,44 +139,32 @@ def run_incremental(
     wh: Warehouse,
     seed: int = load.DEFAULT_SEED,
     lateness_days: int = DEFAULT_LATENESS_DAYS,
-    max_files: int = 1,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Run (or resume) the incremental load to the end of available input."""
     base = LandedTables(spark, base_dir)
     load.prepare_warehouse(wh, base)
     staging = wh.path("_landed")
-    tables = StagedTables(base, staging, lateness_days)
-    plan_dates = sorted(r["crawl_date"] for r in base.crawl_plan.select("crawl_date").distinct().collect())
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         for name in PAGE_TABLES:
             part = batch.filter(F.col("_table") == name).select(*schemas.LANDED[name].fieldNames())
             write_batch(part, f"{staging}/{name}", batch_id)
-        seen = spark.read.schema(schemas.API_PAGES).parquet(f"{staging}/api_pages").agg(F.max("fetched_at")).first()[0]
-        for name in ("listing_pages", "product_pages"):
-            m = spark.read.schema(schemas.LANDED[name]).parquet(f"{staging}/{name}").agg(F.max("fetched_at")).first()[0]
-            seen = m if seen is None or (m is not None and m > seen) else seen
-        if seen is None:
-            return
-        done = _loaded_dates(wh)
-        closed = [
-            d for d in plan_dates
-            if d not in done and dt.datetime.combine(d, dt.time()) + dt.timedelta(days=lateness_days) <= seen
-        ]
-        # Dates close in ascending order; never load a date while an earlier one is open.
-        open_before = [d for d in plan_dates if d not in done and d not in closed]
-        if open_before:
-            closed = [d for d in closed if d < min(open_before)]
-        _load_closed(wh, tables, closed, seed)
-
-    q = (
+
+    query = (
         _stream(spark, base_dir, max_files)
         .writeStream.foreachBatch(sink)
         .option("checkpointLocation", wh.path("_checkpoint/incremental"))
         .trigger(availableNow=True)
         .start()
     )
-    q.awaitTermination()
-    done = _loaded_dates(wh)
-    _load_closed(wh, tables, [d for d in plan_dates if d not in done], seed)
-    return spark.read.schema(INCREMENTAL_SCHEMA).parquet(wh.path("_incremental_summary"))
+    query.awaitTermination()
+    planned = sorted(r["crawl_date"] for r in base.crawl_plan.select("crawl_date").distinct().collect())
+    done = _loaded(wh)
+    if todo := tuple(d for d in planned if d not in done):
+        _load(wh, StagedTables(base, staging, lateness_days, todo), seed)
+    landings, rows = _landings(spark, staging, lateness_days), []
+    for d, r in sorted(_loaded(wh).items()):
+        dropped = landings.get(d, {}).get("landed", 0) - r["used"]
+        rows.append((d, r["api_rows"], r["html_rows"], r["processed"], r["catalog_size"], r["history_added"], dropped))
+    return spark.createDataFrame(rows, INCREMENTAL_SCHEMA)

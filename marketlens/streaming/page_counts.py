@@ -13,7 +13,7 @@ from marketlens.streaming.sinks import latest_per_key, read_landed_stream, write
 PAGE_KEYS = ["crawl_date", "source", "query", "page"]
 
 
-def landing_stream(spark: SparkSession, base_dir: str, max_files: int = 1) -> DataFrame:
+def landing_stream(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
     """Both search-page tables as one stream of flagged landings (content dropped early)."""
     api = read_landed_stream(spark, base_dir, "api_pages", schemas.API_PAGES, max_files)
     html = read_landed_stream(spark, base_dir, "listing_pages", schemas.LISTING_PAGES, max_files)

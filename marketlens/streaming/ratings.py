@@ -12,7 +12,7 @@ from marketlens.streaming.sinks import latest_per_key, read_landed_stream, write
 KEYS = ["crawl_date", "product_url"]
 
 
-def run_ratings(spark: SparkSession, base_dir: str, work_dir: str, max_files: int = 1) -> DataFrame:
+def run_ratings(spark: SparkSession, base_dir: str, work_dir: str, max_files: int | None = None) -> DataFrame:
     """Run (or resume) the ratings stream to the end of available input; return the table.
 
     Ratings are read from JSON-LD on the map side; the streaming aggregate keeps per key

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_landed_stream(spark: SparkSession, base_dir: str, name: str, schema, max_files: int = 1) -> DataFrame:
+def read_landed_stream(spark: SparkSession, base_dir: str, name: str, schema, max_files: int | None = None) -> DataFrame:
     """A landed table as a file stream; a table stored as one file streams from its folder."""
     path = f"{base_dir.rstrip('/')}/{name}.parquet"
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         # A glob on the file itself, rooted at its folder.
         return reader.option("basePath", base_dir).parquet(f"{base_dir.rstrip('/')}/{name}.parque[t]")

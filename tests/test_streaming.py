@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from marketlens.jobs import LOAD_INPUTS
 from marketlens.plans.load import backfill, run_summary
 from marketlens.plans.reports import _good_landing
 from marketlens.plans.store import Warehouse
@@ -54,11 +55,30 @@ def test_incremental_equals_backfill(spark, sf001, work_dir):
     rerun = run_incremental(spark, sf001, stream_wh, seed=4)
     assert _sorted(summary) == _sorted(rerun)
     bf = backfill(Warehouse(spark, os.path.join(work_dir, "batch")), LandedTables(spark, sf001), seed=4)
-    want = _sorted(run_summary(bf))
-    got = sorted(tuple(r)[:6] for r in summary.collect())
-    dropped = sum(r["dropped"] for r in summary.collect())
-    if dropped == 0:
-        assert got == want
+    assert all(r["dropped"] == 0 for r in summary.collect())
+    assert sorted(tuple(r)[:6] for r in summary.collect()) == _sorted(run_summary(bf))
     cat_cols = ["name", "source", "price", "sold_count", "review_count", "review_score", "brand", "category"]
-    if dropped == 0:
-        assert _sorted(stream_wh.read_catalog().select(*cat_cols)) == _sorted(bf.catalog().select(*cat_cols))
+    assert _sorted(stream_wh.read_catalog().select(*cat_cols)) == _sorted(bf.catalog().select(*cat_cols))
+
+
+def test_incremental_waits_for_every_file_of_a_date(spark, data_root, work_dir):
+    """Several dates, page tables cut into files, and one table far ahead of the others."""
+    source, split = os.path.join(data_root, "sf0.01"), os.path.join(work_dir, "landed")
+    t = LandedTables(spark, source)
+    days = sorted(r["crawl_date"] for r in t.crawl_plan.select("crawl_date").distinct().collect())[:2]
+    for name in LOAD_INPUTS:
+        df = t.table(name)
+        dated = name in ("crawl_plan", "api_pages", "listing_pages", "product_pages")
+        df = df.filter(F.col("crawl_date").isin(*days)) if dated else df
+        parts = {"listing_pages": 3, "product_pages": 2}.get(name, 1)
+        df.repartition(parts).write.parquet(f"{split}/{name}.parquet")
+    wh = Warehouse(spark, os.path.join(work_dir, "stream"))
+    summary = run_incremental(spark, split, wh, max_files=1)
+    bf = backfill(Warehouse(spark, os.path.join(work_dir, "batch")), LandedTables(spark, split))
+    late = {r["run_date"]: r["dropped"] for r in summary.collect()}
+    want = {r["run_date"]: tuple(r) for r in run_summary(bf).collect()}
+    assert set(late) == set(want) == set(days)
+    for r in summary.collect():
+        if not late[r["run_date"]]:
+            assert tuple(r)[:6] == want[r["run_date"]]
+        assert r["html_rows"] > 0

@@ -93,7 +93,10 @@ def _api_fields(t):
 
 
 def api_fields(spark, sf_dir):
-    return _api_fields(_tables(spark, sf_dir)).drop("query_rank")
+    return _api_fields(_tables(spark, sf_dir)).select(
+        "crawl_date", "query", "page", "pos", "name_raw", "price_raw", "sold_raw", "review_count", "review_score",
+        "original_price", "discount_rate", "shop_name", "shop_location", "shipping_fee_est", "stock_status",
+    )
 
 
 def html_card_scan(spark, sf_dir):

@@ -21,7 +21,7 @@ from marketlens.llm.links import components, spanning_links
 from marketlens.llm.shingles import mixed, shingle_set
 
 COORDINATES = 64
-MATCHES = 45  # a pair of similarity 0.85 has fewer in one case of two thousand
+MATCHES = 45  # a pair of similarity 0.85 has fewer with probability 0.0008
 BLOCK = 1000  # documents of a posting list that one task compares with as many others
 
 _FACTORS = mixed(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)

@@ -30,14 +30,14 @@ from marketlens.operators import catalog as cat
 from marketlens.operators import enrich as en
 from marketlens.operators import listings as li
 from marketlens.operators.enrich import DEFAULT_PARAMS
-from marketlens.plans import load, reports
+from marketlens.plans import load, offers, price_moves, reports, search_ranks
 from marketlens.plans.store import SharedWarehouses, Warehouse, input_fingerprint
 from marketlens.plans.tables import ensure_tables as ensure_tables_at
 from marketlens.plans.tables import export_tables as export_tables_to
 from marketlens.session import checkpoint_root, new_work_dir
 from marketlens.sources import api as api_src
 from marketlens.sources import html_cards, jsonld, landed
-from marketlens.sources.landed import HTML_SOURCE, LandedTables
+from marketlens.sources.landed import API_SOURCE, HTML_SOURCE, LandedTables
 
 SEED = load.DEFAULT_SEED
 
@@ -126,6 +126,11 @@ def attach_reviews(spark, sf_dir):
     )
 
 
+def review_backfill(spark, sf_dir):
+    t = _tables(spark, sf_dir)
+    return jsonld.review_backfill(li.html_kept_cards(t.crawl_plan, t.listing_pages), t.product_pages)
+
+
 # -- column functions over the scanned values --------------------------------
 
 
@@ -473,6 +478,37 @@ def sale_period_prices(spark, sf_dir):
     return reports.sale_period_prices(wh.read_history(), wh.read_periods())
 
 
+def price_intervals(spark, sf_dir):
+    """Writes the stretches as a table and returns it."""
+    wh = _warehouse(spark, "price-intervals")
+    stretches = price_moves.price_intervals(_stored_history(spark, sf_dir))
+    stretches.write.parquet(wh.path("price_intervals"))
+    return spark.read.schema(stretches.schema).parquet(wh.path("price_intervals"))
+
+
+def price_volatility(spark, sf_dir, first: dt.date | None = None, last: dt.date | None = None):
+    return price_moves.price_volatility(_stored_history(spark, sf_dir), first, last)
+
+
+def sale_effect(spark, sf_dir):
+    wh = stored_warehouse(spark, sf_dir)
+    return price_moves.sale_effect(wh.read_history(), wh.read_periods())
+
+
+def match_offers(spark, sf_dir, least: float = 0.8):
+    names = offers.offer_names(_stored_catalog(spark, sf_dir))
+    return offers.match_offers(_warehouse(spark, "match-offers").stage(names, "names"), least)
+
+
+def search_rank_moves(spark, sf_dir):
+    t = _tables(spark, sf_dir)
+    columns = ("query", "crawl_date", "page", "pos", f_clean_name(F.col("name_raw")).alias("name"))
+    api = _api_fields(t).select(F.lit(API_SOURCE).alias("source"), *columns)
+    html = html_cards.complete_cards(li.html_cards(t.crawl_plan, t.listing_pages)).select(F.lit(HTML_SOURCE).alias("source"), *columns)
+    places = search_ranks.search_places(api.unionByName(html))
+    return search_ranks.search_rank_moves(_warehouse(spark, "search-ranks").stage(places, "places"))
+
+
 def price_drop_alerts(spark, sf_dir):
     return reports.price_drop_alerts(_tables(spark, sf_dir).price_archive, 10.0)
 

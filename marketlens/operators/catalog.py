@@ -76,12 +76,21 @@ def history_row_id(name: Column, source: Column, crawl_date: Column) -> Column:
 
 
 def stamp_keys(keys: DataFrame, catalog: DataFrame) -> DataFrame:
-    """(name, source, id) per non-NULL-source key; stored keys keep their stored id."""
+    """(name, source, id) per non-NULL-source key; stored keys keep their stored id.
+
+    New ids are hashes of the key. Should two keys ever get the same id, the job fails and names it.
+    """
     k = keys.filter(F.col("source").isNotNull()).select("name", "source").dropDuplicates()
     stored = catalog.filter(F.col("source").isNotNull()).select("name", "source", F.col("id").alias("_stored"))
-    return k.join(stored, ["name", "source"], "left").select(
+    stamped = k.join(stored, ["name", "source"], "left").select(
         "name", "source", F.coalesce("_stored", product_id(F.col("name"), F.col("source"))).alias("id")
     )
+    return stamped.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("id"))).select("name", "source", _unique_id().alias("id"))
+
+
+def _unique_id() -> Column:
+    shared = F.raise_error(F.concat(F.lit("several products have the id "), F.col("id").cast("string"))).cast("bigint")
+    return F.when(F.col("_n") > 1, shared).otherwise(F.col("id"))
 
 
 def groups_as_catalog_rows(groups: DataFrame, run_ts: Column) -> DataFrame:

@@ -95,7 +95,8 @@ def period_days(periods: DataFrame) -> DataFrame:
     join however many periods there are; a period ending before it starts has no days.
     """
     return periods.filter(F.col("start_date") <= F.col("end_date")).select(
-        "period_name", "period_type", F.explode(F.sequence("start_date", "end_date")).alias("crawl_date")
+        "period_name", "period_type", "start_date", "end_date",
+        F.explode(F.sequence("start_date", "end_date")).alias("crawl_date"),
     )
 
 

@@ -126,6 +126,31 @@ def attach_reviews(cards: DataFrame, product_pages: DataFrame) -> DataFrame:
     )
 
 
+def review_backfill(cards: DataFrame, product_pages: DataFrame) -> DataFrame:
+    """Ratings from later fetches for cards whose first successful fetch that day had none to read.
+
+    A later fetch counts if it succeeded on the same day and its rating can be read, even one of zeros.
+    Without such a fetch the card is returned with zeros and filled = false.
+    """
+    order = F.struct("fetched_at", "fetch_id")
+    found = F.col("_r.found")
+    rating = F.struct("fetch_id", "_r.review_count", "_r.review_score")
+    ok = with_rating(
+        product_pages.filter(F.col("status").between(200, 299)).select(
+            "crawl_date", "product_url", "fetched_at", "fetch_id", "html"
+        )
+    ).drop("html")
+    per_url = ok.groupBy("crawl_date", "product_url").agg(
+        F.min_by(found, order).alias("_first_found"), F.min_by(rating, F.when(found, order)).alias("_later")
+    )
+    return cards.join(per_url.filter(~F.col("_first_found")), ["crawl_date", "product_url"]).select(
+        "crawl_date", "query", "page", "pos", "product_url", "_later.fetch_id",
+        F.coalesce("_later.review_count", F.lit(0).cast("bigint")).alias("review_count"),
+        F.coalesce("_later.review_score", F.lit(0.0)).alias("review_score"),
+        F.col("_later").isNotNull().alias("filled"),
+    )
+
+
 def jsonld_rating_expr(html: Column) -> Column:
     """The rating struct as one expression (for places that cannot add a projection)."""
     return rating_from_first(first_usable_candidate(html))

@@ -89,7 +89,7 @@ def api_listing_scan(spark, sf_dir):
 
 
 def _api_fields(t):
-    return api_src.api_fields(api_src.api_listing_scan(t.crawl_plan, t.api_pages))
+    return api_src.api_records(t.crawl_plan, t.api_pages)
 
 
 def api_fields(spark, sf_dir):
@@ -325,7 +325,7 @@ def upsert_products(spark, sf_dir, run_date: dt.date | None = None, seed: int =
 
 def snapshot_history(spark, sf_dir, run_date: dt.date | None = None, seed: int = SEED):
     t = _tables(spark, sf_dir)
-    outcome = load.daily_load_outcome(_warehouse(spark, "snapshot"), t, run_date or latest_plan_date(t), seed)
+    outcome = load.daily_load_outcome(_warehouse(spark, "snapshot"), t, run_date or latest_plan_date(t), seed, keep_added=True)
     added = spark.createDataFrame([], schemas.PRICE_HISTORY) if outcome.added is None else outcome.added
     return added.select(
         "name", "source", "crawl_date", "price", "sold_count", "review_count", "review_score", "brand", "category",

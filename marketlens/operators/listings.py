@@ -23,10 +23,10 @@ from marketlens.functions import (
     parse_sold_strict,
 )
 from marketlens.operators.enrich import DEFAULT_PARAMS, ImputeParams, enrich_listings
-from marketlens.sources.api import api_fields, api_listing_scan
-from marketlens.sources.html_cards import CardSelectors, DEFAULT_SELECTORS, cap_per_query, complete_cards, html_card_scan
+from marketlens.sources.api import api_records
+from marketlens.sources.html_cards import CardSelectors, DEFAULT_SELECTORS, FIELDS, cap_per_query, complete_cards, html_card_scan
 from marketlens.sources.jsonld import attach_reviews
-from marketlens.sources.landed import API_SOURCE, HTML_SOURCE, cap_landed_pages, html_landings
+from marketlens.sources.landed import API_SOURCE, HTML_SOURCE, cap_landed_pages, html_landings, records_of
 
 API_RANK, HTML_RANK = 0, 1
 
@@ -62,7 +62,7 @@ def _seq(source_rank: int):
 
 def api_clean_listings(crawl_plan: DataFrame, api_pages: DataFrame) -> DataFrame:
     """API records cleaned and classified, before enrichment."""
-    raw = api_fields(api_listing_scan(crawl_plan, api_pages))
+    raw = api_records(crawl_plan, api_pages)
     name = clean_name(F.col("name_raw"))
     return raw.select(
         "crawl_date",
@@ -85,14 +85,11 @@ def api_clean_listings(crawl_plan: DataFrame, api_pages: DataFrame) -> DataFrame
     )
 
 
-def capped_html_pages(crawl_plan: DataFrame, listing_pages: DataFrame) -> DataFrame:
-    """Counting landings of the planned HTML pages 1..N, with their html."""
-    return cap_landed_pages(crawl_plan, html_landings(listing_pages), keep_content=True)
-
-
 def html_cards(crawl_plan: DataFrame, listing_pages: DataFrame, selectors: CardSelectors = DEFAULT_SELECTORS) -> DataFrame:
-    """Raw cards of the capped pages, one row per card."""
-    return html_card_scan(capped_html_pages(crawl_plan, listing_pages), selectors)
+    """Raw cards of the counting landings of the planned pages 1..N, one row per card."""
+    return records_of(html_card_scan(listing_pages, selectors), cap_landed_pages(crawl_plan, html_landings(listing_pages))).select(
+        "crawl_date", "query", "query_rank", "page", "pos", *FIELDS
+    )
 
 
 def html_kept_cards(crawl_plan: DataFrame, listing_pages: DataFrame, selectors: CardSelectors = DEFAULT_SELECTORS) -> DataFrame:

@@ -73,11 +73,17 @@ def _summary_rows(spark: SparkSession, per_date: dict) -> DataFrame:
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
 
-def load_batches(wh: Warehouse, rows: DataFrame, run_time_of=run_time_at()) -> LoadOutcome:
+def _rows_by_date(history: DataFrame) -> dict[dt.date, int]:
+    """Row counts of history dates, which partitioned files tell without being read."""
+    return {r["crawl_date"]: r["count"] for r in history.groupBy("crawl_date").count().collect()}
+
+
+def load_batches(wh: Warehouse, rows: DataFrame, run_time_of=run_time_at(), keep_added: bool = False) -> LoadOutcome:
     """Apply the batches of every date in `rows` to the warehouse, in date order.
 
     rows are loadable rows (crawl_date, seq, the 17 columns, imputed_fields); dates
     without rows load nothing. Raises BatchRejected, before writing, if any date fails.
+    With keep_added the outcome holds the inserted history rows, at the price of a copy.
     """
     spark = wh.spark
     staged = wh.stage(rows, "batch")
@@ -101,17 +107,20 @@ def load_batches(wh: Warehouse, rows: DataFrame, run_time_of=run_time_at()) -> L
     entries = wh.write_catalog_versions(catalog_by_date(current, group_rows, dates), dates)
     versions = wh.read_written_versions(entries)
     sizes = {r["version_date"]: r["n"] for r in versions.groupBy("version_date").agg(F.count(F.lit(1)).alias("n")).collect()}
-    history = wh.read_history().filter(F.col("crawl_date").isin(dates))
-    # Stage the rows to insert, so that they are counted before the append changes history.
-    added = wh.stage(insert_if_absent(snapshot_candidates(versions, run_time_of), history), "history-added")
-    added_counts = {r["crawl_date"]: r["n"] for r in added.groupBy("crawl_date").agg(F.count(F.lit(1)).alias("n")).collect()}
+    of_dates = F.col("crawl_date").isin(dates)
+    history = wh.read_history().filter(of_dates)
+    added = insert_if_absent(snapshot_candidates(versions, run_time_of), history)
+    if keep_added:
+        added = wh.stage(added, "history-added")
+    before = _rows_by_date(history)
     wh.append_history(added)
+    after = _rows_by_date(wh.read_history().filter(of_dates))
     wh.commit("price_history", [(0, d, "append") for d in dates])
     per_date = {}
     for d in dates:
         c = counts.get(d, {"api": 0, "html": 0, "processed": 0})
-        per_date[d] = {**c, "catalog_size": sizes.get(d, 0), "history_added": added_counts.get(d, 0)}
-    return LoadOutcome(_summary_rows(spark, per_date), dates, versions, added, groups)
+        per_date[d] = {**c, "catalog_size": sizes.get(d, 0), "history_added": after.get(d, 0) - before.get(d, 0)}
+    return LoadOutcome(_summary_rows(spark, per_date), dates, versions, added if keep_added else None, groups)
 
 
 def prepare_warehouse(wh: Warehouse, tables: LandedTables, run_ts: dt.datetime | None = None) -> None:
@@ -150,12 +159,13 @@ def daily_load_outcome(
     seed: int = DEFAULT_SEED,
     run_ts: dt.datetime | None = None,
     params: ImputeParams = DEFAULT_PARAMS,
+    keep_added: bool = False,
 ) -> LoadOutcome:
-    """daily_load with its written catalog versions and inserted history rows."""
+    """daily_load with its written catalog versions and, with keep_added, the inserted history rows."""
     prepare_warehouse(wh, tables, run_ts)
     rows = batch_rows(replace(tables, dates=(run_date,)), seed, True, params)
     ts_of = fixed_run_time(run_ts) if run_ts else run_time_at()
-    outcome = load_batches(wh, rows, ts_of)
+    outcome = load_batches(wh, rows, ts_of, keep_added)
     if not outcome.dates:
         outcome.summary = wh.spark.createDataFrame([(run_date, 0, 0, 0, 0, 0)], SUMMARY_SCHEMA)
     return outcome

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.sources.landed import API_SOURCE, api_landings, counting_landings, planned_pages
+from marketlens.sources.landed import API_SOURCE, api_landings, counting_landings, planned_pages, records_of
 
 
 def _vget(v: Column, path: str, kind: str = "variant") -> Column:
@@ -31,20 +31,22 @@ def good_api_page(status: Column, data: Column) -> Column:
     return status.between(200, 299) & data.isNotNull()
 
 
-def api_page_prefix(crawl_plan: DataFrame, api_pages: DataFrame, keep_data: bool = False) -> DataFrame:
+def api_page_prefix(crawl_plan: DataFrame, api_pages: DataFrame, keep_landing: bool = False) -> DataFrame:
     """Per planned API term and day, the pages before the first bad or missing page.
 
     An empty `data` list is good and does not stop the term. Returns crawl_date, query,
-    query_rank, page, items (and `data` when keep_data).
+    query_rank, page, items (and the landing's fetched_at when keep_landing).
     """
     plan = planned_pages(crawl_plan.filter(F.col("source") == API_SOURCE)).select(
         "crawl_date", "query", F.col("query_rank").alias("_plan_rank"), "page"
     )
-    landed = counting_landings(api_landings(api_pages)).select(
-        "crawl_date", "query", "page", "query_rank", data_array(F.col("content")).alias("data"), "status"
+    # Of a page's body only the number of its elements is shuffled.
+    sizes = api_landings(api_pages).withColumn("content", F.array_size(data_array(F.col("content"))))
+    landed = counting_landings(sizes).select(
+        "crawl_date", "query", "page", "query_rank", "fetched_at", F.col("content").alias("items"), "status"
     )
     pages = plan.join(landed, ["crawl_date", "query", "page"], "left").withColumn(
-        "_bad", ~F.coalesce(good_api_page(F.col("status"), F.col("data")), F.lit(False))
+        "_bad", ~F.coalesce(good_api_page(F.col("status"), F.col("items")), F.lit(False))
     )
     term = Window.partitionBy("crawl_date", "query")
     first_bad = F.min(F.when(F.col("_bad"), F.col("page"))).over(term)
@@ -56,19 +58,30 @@ def api_page_prefix(crawl_plan: DataFrame, api_pages: DataFrame, keep_data: bool
         "query",
         F.coalesce("query_rank", "_plan_rank").alias("query_rank"),
         "page",
-        F.size("data").cast("int").alias("items"),
+        "items",
     ]
-    if keep_data:
-        cols.append("data")
+    if keep_landing:
+        cols.append("fetched_at")
     return kept.select(*cols)
 
 
+def api_items(api_pages: DataFrame) -> DataFrame:
+    """One row per element of each landed page's data array: pos is the 0-based index."""
+    return api_pages.select(
+        "crawl_date", "query", "query_rank", "page", "fetched_at", F.posexplode(data_array(F.col("body"))).alias("pos", "item")
+    )
+
+
 def api_listing_scan(crawl_plan: DataFrame, api_pages: DataFrame) -> DataFrame:
-    """One row per element of each kept page's data array: pos is the 0-based index."""
-    kept = api_page_prefix(crawl_plan, api_pages, keep_data=True)
-    return kept.select(
-        "crawl_date", "query", "query_rank", "page", F.posexplode("data").alias("pos", "item")
-    ).select("crawl_date", "query", "query_rank", "page", F.col("pos").cast("int").alias("pos"), "item")
+    """The elements of the pages that api_page_prefix keeps."""
+    return records_of(api_items(api_pages), api_page_prefix(crawl_plan, api_pages, keep_landing=True)).select(
+        "crawl_date", "query", "query_rank", "page", "pos", "item"
+    )
+
+
+def api_records(crawl_plan: DataFrame, api_pages: DataFrame) -> DataFrame:
+    """api_fields of api_listing_scan, with the fields read before anything is shuffled."""
+    return records_of(api_fields(api_items(api_pages)), api_page_prefix(crawl_plan, api_pages, keep_landing=True))
 
 
 def _is_object(v: Column) -> Column:
@@ -85,7 +98,8 @@ def api_fields(scan: DataFrame) -> DataFrame:
     name_raw: the name if a string, else ''. price_raw: as given. sold_raw:
     quantity_sold.value when quantity_sold is a non-empty object, else the number 0.
     original_price: a non-zero original_price, else list_price. shop_name: the nested
-    store name (NULL if any level is missing). Review fields default to 0.
+    store name (NULL if any level is missing). Review fields default to 0. Other columns of the
+    scan are kept.
     """
     item = F.col("item")
     name_v = _vget(item, "$.name")
@@ -98,11 +112,7 @@ def api_fields(scan: DataFrame) -> DataFrame:
     list_num = F.coalesce(_vget(list_v, "$", "bigint"), _vget(list_v, "$", "double").try_cast("bigint"))
     objects = scan.filter(_is_object(item))
     return objects.select(
-        "crawl_date",
-        "query",
-        "query_rank",
-        "page",
-        "pos",
+        *[c for c in scan.columns if c != "item"],
         F.when(F.schema_of_variant(name_v) == "STRING", _vget(name_v, "$", "string"))
         .otherwise(F.lit(""))
         .alias("name_raw"),

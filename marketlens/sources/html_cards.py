@@ -16,7 +16,7 @@ from itertools import product
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType, TimestampNTZType
 
 # Elements that never have content or an end tag.
 VOID_ELEMENTS = frozenset(
@@ -163,12 +163,14 @@ def scan_cards(html: str | None, selectors: CardSelectors = DEFAULT_SELECTORS) -
     return [{f: card.get(f, "") for f in FIELDS} for card in parser.finish()]
 
 
+PAGE_COLUMNS = ("crawl_date", "query", "query_rank", "page", "fetched_at", "html")
 CARD_SCHEMA = StructType(
     [
         StructField("crawl_date", DateType(), True),
         StructField("query", StringType(), True),
         StructField("query_rank", IntegerType(), True),
         StructField("page", IntegerType(), True),
+        StructField("fetched_at", TimestampNTZType(), True),
         StructField("pos", IntegerType(), True),
     ]
     + [StructField(f, StringType(), True) for f in FIELDS]
@@ -179,20 +181,17 @@ def _scan_batches(selectors: CardSelectors):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for crawl_date, query, rank, page, html in zip(
-                batch["crawl_date"], batch["query"], batch["query_rank"], batch["page"], batch["content"]
-            ):
+            for *page, html in zip(*(batch[c] for c in PAGE_COLUMNS)):
                 for pos, card in enumerate(scan_cards(html, selectors)):
-                    rows.append({"crawl_date": crawl_date, "query": query, "query_rank": rank, "page": page, "pos": pos, **card})
+                    rows.append({**dict(zip(PAGE_COLUMNS, page)), "pos": pos, **card})
             yield pd.DataFrame(rows, columns=CARD_SCHEMA.fieldNames())
 
     return run
 
 
 def html_card_scan(pages: DataFrame, selectors: CardSelectors = DEFAULT_SELECTORS) -> DataFrame:
-    """Expand HTML pages (crawl_date, query, query_rank, page, content) to one row per card."""
-    narrow = pages.select("crawl_date", "query", "query_rank", "page", "content")
-    return narrow.mapInPandas(_scan_batches(selectors), CARD_SCHEMA)
+    """Expand landed HTML pages to one row per card, with the page's key and the card's place pos."""
+    return pages.select(*PAGE_COLUMNS).mapInPandas(_scan_batches(selectors), CARD_SCHEMA)
 
 
 def has_card(html: Column, selectors: CardSelectors = DEFAULT_SELECTORS) -> Column:

@@ -250,6 +250,21 @@ def cap_landed_pages(crawl_plan: DataFrame, landings: DataFrame, keep_content: b
     return kept.select(*cols)
 
 
+LANDING = ("crawl_date", "query", "page", "fetched_at")
+
+
+def records_of(records: DataFrame, landings: DataFrame) -> DataFrame:
+    """The records that were read from the given landings.
+
+    Records carry their landing's key and their place ``pos`` in the page. Pages are read where they lie and
+    landings are chosen afterwards, so that only records are shuffled and never whole pages. A landing that is
+    stored twice gives its records once.
+    """
+    copies = Window.partitionBy(*LANDING, "pos").orderBy("pos")
+    found = records.join(landings.select(*LANDING), list(LANDING))
+    return found.withColumn("_copy", F.row_number().over(copies)).filter("_copy = 1").drop("_copy", "fetched_at")
+
+
 def cap_pages(
     crawl_plan: DataFrame, api_pages: DataFrame, listing_pages: DataFrame, keep_content: bool = False
 ) -> DataFrame:

@@ -2,10 +2,11 @@
 
 import datetime as dt
 import os
+import re
 
 from pyspark.sql import functions as F
 
-from marketlens.operators.listings import api_listing_etl, html_clean_listings
+from marketlens.operators.listings import api_listing_etl, html_clean_listings, html_listing_etl
 from marketlens.plans.store import Warehouse
 from marketlens.sources.jsonld import first_success_ratings
 from marketlens.sources.landed import LandedTables
@@ -23,6 +24,17 @@ def test_api_pipeline_has_no_python(spark, sf001):
     assert not any(n in plan for n in PYTHON_NODES)
 
 
+def test_whole_pages_are_never_shuffled(spark, sf001):
+    t = LandedTables(spark, sf001)
+    for df in (
+        api_listing_etl(t.crawl_plan, t.api_pages, t.shop_pool, 1),
+        html_listing_etl(t.crawl_plan, t.listing_pages, t.product_pages, t.shop_pool, 1),
+    ):
+        plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+        shuffled = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+        assert shuffled and not any(re.search(r"\b(body|html|data|item)#", columns) for columns in shuffled)
+
+
 def test_ratings_stay_in_the_jvm_and_prune_columns(spark, sf001):
     t = LandedTables(spark, sf001)
     df = first_success_ratings(t.product_pages)

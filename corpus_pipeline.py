@@ -15,6 +15,8 @@ from marketlens.llm import mixing, near_duplicates, packing, quality_classifier,
 from marketlens.llm.common import table
 from marketlens.session import new_work_dir
 
+NEAR_PERCENT = 80  # of their shingles that two documents share if only one of them is to stay
+
 
 def _keep(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents whose id has a row in ``verdicts``; documents without an id stay."""
@@ -34,7 +36,7 @@ def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return _keep(docs, near_duplicates.near_duplicates(docs).filter("kept")).dropDuplicates(["doc_id", "text"])
+    return _keep(docs, near_duplicates.near_duplicates(docs, NEAR_PERCENT).filter("kept")).dropDuplicates(["doc_id", "text"])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

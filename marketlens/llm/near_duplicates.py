@@ -9,6 +9,7 @@ are confirmed on the full shingle sets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +22,7 @@ from marketlens.llm.links import components, spanning_links
 from marketlens.llm.shingles import mixed, shingle_set
 
 COORDINATES = 64
-MATCHES = 45  # a pair of similarity 0.85 has fewer with probability 0.0008
+MISSED = 0.001  # share of the pairs at the least similarity that may have too few equal coordinates
 BLOCK = 1000  # documents of a posting list that one task compares with as many others
 
 _FACTORS = mixed(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -58,7 +59,17 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"id": batch.column(0), "shingles": pa.array(sets, pa.list_(pa.int64()))})
 
 
-def postings(signed: DataFrame, matches: int = MATCHES) -> DataFrame:
+def least_matches(percent: int) -> int:
+    """The most equal coordinates that can be asked of pairs overlapping by ``percent`` without losing over ``MISSED`` of them."""
+    alike, fewer = percent / 100, 0.0
+    for n in range(COORDINATES):
+        fewer += math.comb(COORDINATES, n) * alike**n * (1 - alike) ** (COORDINATES - n)
+        if fewer > MISSED:
+            return max(1, n)
+    return COORDINATES
+
+
+def postings(signed: DataFrame, matches: int) -> DataFrame:
     """``mark`` and ``id``: the values under which documents with ``matches`` equal coordinates must meet."""
     marks = signed.select(F.col("doc_id").alias("id"), F.explode("marks").alias("mark"))
     shared = marks.groupBy("mark").count().filter("count > 1")
@@ -98,7 +109,7 @@ def links(docs: DataFrame, signed: DataFrame, percent: int = 85) -> DataFrame:
     Each posting list first tries one document against all others. Only lists that then still hold
     documents apart are compared in full, in blocks, where links inside a block are told by a tree.
     """
-    posted = postings(signed).checkpoint()
+    posted = postings(signed, least_matches(percent)).checkpoint()
     found = posted.select("id").distinct()
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string")).join(found, "id", "left_semi")
     sets = texts.mapInArrow(_sets, "id long, shingles array<long>").checkpoint()

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from marketlens.llm import (
     license_scan, mixing, near_duplicates, near_vectors, packing, quality_classifier, quality_rules, sharding, token_counts, toxicity,
 )
@@ -61,6 +62,22 @@ def test_near_duplicates_equal_brute_force(docs, rows, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_corpus_keeps_one_of_two_texts_that_share_four_fifths(spark):
+    """Two changed words, far apart, leave 106 of 126 shingles in common: 84 percent."""
+    pairs = []
+    for k in range(30):
+        one = [f"{w}{k}x{i}" for i, w in enumerate(prose(k, 120).split())]
+        pairs += [(2 * k, " ".join(one)), (2 * k + 1, " ".join([*one[:40], "changed", *one[41:80], "changed", *one[81:]]))]
+    docs = spark.createDataFrame(pairs, "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == list(range(0, 60, 2))
+
+
+def test_coordinates_asked_for_follow_the_similarity():
+    assert near_duplicates.least_matches(85) == 45
+    draws = np.random.default_rng(0).binomial(near_duplicates.COORDINATES, 0.8, 200_000)
+    assert (draws < near_duplicates.least_matches(80)).mean() < 0.0015
+
+
 def test_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(0)
     centres = draw.standard_normal((6, 16))

@@ -1,7 +1,9 @@
-"""Finds licence notices inside documents by comparing their sentences with licence templates.
+"""Finds licence notices inside documents by comparing their sentences with those of licences.
 
-Texts are normalised (lower case, no punctuation but points inside version numbers) and cut at line
-ends and sentence ends. A sentence and a template are alike by the Dice coefficient of their sets of
+Templates are short notices, the headers of source files and the sentences of whole licence texts. Texts
+are normalised (lower case, no punctuation but points inside version numbers) and cut at sentence ends
+and blank lines; such a sentence is compared as a whole and line by line, since a notice may be a line of
+its own or run over several. A sentence and a template are alike by the Dice coefficient of their sets of
 word bigrams; set sizes alone rule most pairs out before any bigram is compared. Everything happens
 inside the row with built-in functions, so nothing is shuffled, and texts without a telling word pair of
 any template skip the comparison.
@@ -9,82 +11,131 @@ any template skip the comparison.
 
 from __future__ import annotations
 
+import json
 import math
-import operator
-from functools import reduce
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.common import neighbours, table
 
-# Short notices by which texts name their licence, with the SPDX name of the licence.
+# Short notices and file headers by which texts name their licence, with the SPDX name of the licence.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
+    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file"),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright"),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3"),
+    ("GPL-2.0", "under the terms of the GNU General Public License version 2 as published by the Free Software Foundation"),
+    ("GPL-3.0", "either version 3 of the License, or (at your option) any later version"),
     ("MIT", "Released under the MIT License"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("All rights reserved", "All rights reserved"),
 ]
+TEMPLATES += [
+    (name, f"you can redistribute it and/or modify it under the terms of the GNU {kind}General Public License as published by "
+           f"the Free Software Foundation, either version {version} of the License, or (at your option) any later version")
+    for name, kind, version in [("GPL-2.0", "", "2"), ("LGPL-2.1", "Lesser ", "2.1"), ("LGPL-3.0", "Lesser ", "3")]
+]
+for _short, _long in {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}.items():
+    TEMPLATES += [(f"CC-{_short}-4.0", notice) for notice in (
+        f"Licensed under CC {_short} 4.0",
+        f"This work is licensed under a Creative Commons {_long} 4.0 International License",
+        f"To view a copy of this license, visit http://creativecommons.org/licenses/{_short.lower()}/4.0/",
+    )]
+
+# Licences whose texts lie in the folder ``licenses``. A sentence of several counts for the first of them.
+WHOLE_TEXTS = [
+    "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-NC-4.0", "CC0-1.0",
+    "GPL-2.0", "GPL-3.0", "AGPL-3.0", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-2.0",
+]
+FEWEST_PAIRS = 8  # shorter sentences of licence texts, such as headings, are found in other texts too
+
+END = "\x01"  # of a sentence in a normalised text
+LINE_ENDS = r"\n\x0B\f\r\x85\u2028\u2029"
 
 
 def normalise(text: Column) -> Column:
-    """Lower-case words with one blank between them, a sentence or line to a row."""
-    broken = F.lower(F.regexp_replace(text, r"[.!?;:]\s+|\R", "\n"))
-    return F.regexp_replace(broken, r"[^\p{L}\p{N}.\n]+|\.(?!\p{N})", " ")
+    """Lower-case words with blanks or line ends between them and ``END`` between sentences."""
+    broken = F.lower(F.regexp_replace(text, r"[.!?;:]\s+|\R[^\p{L}\p{N}]*\R", END))
+    return F.regexp_replace(broken, rf"[^\p{{L}}\p{{N}}.\x01{LINE_ENDS}]+|\.(?!\p{{N}})", " ")
 
 
-def bigrams(sentence: Column) -> Column:
-    """The set of word pairs of a normalised sentence; empty with fewer than two words."""
-    words = F.array_remove(F.split(sentence, " "), "")
-    return F.array_distinct(neighbours(words, lambda a, b: F.concat_ws(" ", a, b)))
+def words(normal: Column) -> Column:
+    return F.array_remove(F.split(normal, rf"[ \x01{LINE_ENDS}]+"), "")
 
 
-def _template_sets(spark: SparkSession, templates: list[tuple[str, str]]) -> list[tuple[str, list[str]]]:
-    """Each template's bigrams, by the same functions that the documents go through."""
-    rows = spark.createDataFrame(templates, "name string, notice string").select(
-        "name", F.explode(F.split(normalise(F.col("notice")), "\n")).alias("s")
-    )
-    found = rows.select("name", bigrams(F.col("s")).alias("pairs")).filter(F.size("pairs") > 0)
-    return [(r["name"], r["pairs"]) for r in found.collect()]
+def bigrams(normal: Column) -> Column:
+    """The hashes of all word pairs, in their order."""
+    return neighbours(words(normal), lambda a, b: F.xxhash64(a, b))
+
+
+def whole_texts() -> list[tuple[str, str]]:
+    """Licence names and sentences of the licence texts."""
+    folder = Path(__file__).with_name("licenses")
+    return [(name, line) for name in WHOLE_TEXTS for line in (folder / f"{name}.txt").read_text("utf-8").splitlines()]
 
 
-def telling_pairs(pairs: list[str], ratio: float) -> list[str]:
+def _template_sets(spark: SparkSession, templates: list[tuple[str, str]], texts: list[tuple[str, str]]) -> list[dict]:
+    """Each template's bigrams, by the same functions that the documents go through.
+
+    ``own`` is 2 for a sentence of one licence, 1 for one that several share, and 0 if it names none.
+    """
+    rows = [(i, name, line, i >= len(templates)) for i, (name, line) in enumerate(templates + texts)]
+    cut = spark.createDataFrame(rows, "i int, name string, line string, long boolean").select(
+        "i", "name", "long", F.posexplode(F.split(normalise(F.col("line")), END)).alias("k", "s")
+    )
+    pair = neighbours(words(F.col("s")), lambda a, b: F.struct(F.xxhash64(a, b).alias("hash"), F.length(F.concat(a, b)).alias("size")))
+    sets: dict[frozenset, dict] = {}
+    for r in sorted(cut.select("i", "k", "name", "long", F.array_distinct(pair).alias("pairs")).collect()):
+        sizes = {p["hash"]: p["size"] for p in r["pairs"]}
+        if len(sizes) < (FEWEST_PAIRS if r["long"] else 1):
+            continue
+        known = sets.setdefault(frozenset(sizes), {"name": r["name"], "own": 2 * (r["name"] != "All rights reserved"), "sizes": sizes})
+        if known["name"] != r["name"]:
+            known["own"] = min(known["own"], 1)
+    return list(sets.values())
+
+
+def telling_pairs(sizes: dict[int, int], ratio: float) -> list[int]:
     """Bigrams of a template of which any sentence like it holds one.
 
     Such a sentence shares at least ``ratio`` of the template's bigrams, so it can't miss all of any
     set that is larger than the rest; the longest are the rarest.
     """
-    missing = len(pairs) - math.ceil(len(pairs) * ratio - 1e-9)
-    return sorted(pairs, key=lambda p: (-len(p), p))[: missing + 1]
+    missing = len(sizes) - math.ceil(len(sizes) * ratio - 1e-9)
+    return sorted(sizes, key=lambda p: (-sizes[p], p))[: missing + 1]
 
 
 def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = None, least: float = 0.8) -> DataFrame:
     """One row per document: ``doc_id``, ``license``, ``dice`` and ``notices``.
 
-    ``notices`` lists, in reading order, each sentence whose best template reaches the Dice coefficient
-    ``least``: ``{dice, license, notice}``, the notice being the normalised sentence. ``license`` and
-    ``dice`` are those of the best notice (the last name, if equal); null without one, as for null and
-    empty texts. ``templates`` are pairs of a licence name and a notice; a few hundred at most.
+    ``notices`` lists, in reading order, each sentence or line whose best template reaches the Dice
+    coefficient ``least``: ``{dice, license, notice}``, the notice being the normalised sentence. One that
+    runs over several lines is left out if a line of it names the same licence. ``license`` and ``dice``
+    are those of the best notice; of equal ones, sentences that no other licence has come first, then the
+    last name. They are null without a notice, as for null and empty texts. ``templates`` are pairs of a
+    licence name and a notice, by default ``TEMPLATES`` and the sentences of the licence texts.
     """
-    sets = _template_sets(docs.sparkSession, templates or TEMPLATES)
+    sets = _template_sets(docs.sparkSession, templates or TEMPLATES, [] if templates else whole_texts())
     if not sets:
         raise ValueError("no template has two words in a sentence")
-    known = F.array(*[
-        F.struct(F.lit(name).alias("name"), F.lit(len(pairs)).alias("n"), F.array(*map(F.lit, pairs)).alias("pairs"))
-        for name, pairs in sets
-    ])
-    sizes = [len(pairs) for _, pairs in sets]
+    listed = json.dumps([{"name": t["name"], "own": t["own"], "n": len(t["sizes"]), "pairs": list(t["sizes"])} for t in sets])
+    known = F.from_json(F.lit(listed), "array<struct<name: string, own: int, n: int, pairs: array<bigint>>>")
+    sizes = [len(t["sizes"]) for t in sets]
     ratio = least / (2 - least)  # sets whose sizes differ more can't reach the coefficient
-    fewest = min(sizes) * ratio
+    # As one literal, not thousands of them, which would take long to plan.
+    telling = F.from_json(F.lit(json.dumps(sorted({pair for t in sets for pair in telling_pairs(t["sizes"], ratio)}))), "array<bigint>")
+
+    def tells(pairs: Column) -> Column:
+        return F.coalesce(F.arrays_overlap(pairs, telling), F.lit(False))
 
     def best(piece: Column) -> Column:
         def dice(template: Column) -> Column:
@@ -94,23 +145,32 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
             return F.when(near, 2.0 * common / (n + m)).otherwise(0.0)
 
         return F.array_max(F.transform(known, lambda t: F.struct(
-            dice(t).alias("dice"), t["name"].alias("license"), piece["notice"].alias("notice")
+            dice(t).alias("dice"), t["own"].alias("own"), t["name"].alias("license"), piece["notice"].alias("notice")
         )))
 
-    rows = F.split("normal", "\n")
-    long_enough = F.filter(rows, lambda s: F.length(s) >= 2 * fewest + 1)
-    pieces = F.filter(
-        F.transform(long_enough, lambda s: F.struct(F.trim(s).alias("notice"), bigrams(s).alias("pairs"))),
-        lambda p: (F.size(p["pairs"]) >= fewest) & (F.size(p["pairs"]) * ratio <= max(sizes)),
-    )
-    notices = F.filter(F.transform(pieces, best), lambda x: x["dice"] >= least)
-    telling = sorted({pair for _, pairs in sets for pair in telling_pairs(pairs, ratio)})
-    worth = reduce(operator.or_, [F.contains("normal", F.lit(pair)) for pair in telling])
-    found = docs.select("doc_id", normalise(F.col("text").cast("string")).alias("normal")).select(
-        "doc_id", F.when(worth, notices).otherwise(F.array()).alias("notices")
+    def found(parts: Column) -> Column:
+        """The notices among some sentences or lines."""
+        pieces = F.transform(parts, lambda s: F.struct(
+            F.array_join(words(s), " ").alias("notice"), F.array_distinct(bigrams(s)).alias("pairs")
+        ))
+        fitting = F.filter(pieces, lambda p: F.size(p["pairs"]).between(min(sizes) * ratio, max(sizes) / ratio) & tells(p["pairs"]))
+        return F.filter(F.transform(fitting, best), lambda x: x["dice"] >= least)
+
+    def both(sentence: Column) -> Column:
+        lines = F.split(sentence, r"\R")
+        whole = F.filter(F.array(sentence), lambda _: F.size(lines) > 1)
+        return F.struct(found(lines).alias("lines"), found(whole).alias("whole"))
+
+    joined = F.transform(F.transform(F.split("normal", END), both), lambda b: F.concat(
+        b["lines"], F.filter(b["whole"], lambda w: ~F.exists(b["lines"], lambda x: x["license"] == w["license"]))
+    ))
+    read = docs.select("doc_id", normalise(F.col("text").cast("string")).alias("normal"))
+    listed_notices = F.when(tells(bigrams(F.col("normal"))), F.flatten(joined)).otherwise(F.array())
+    top = F.array_max("all")
+    return read.select("doc_id", listed_notices.alias("all")).select(
+        "doc_id", top["license"].alias("license"), top["dice"].alias("dice"),
+        F.transform("all", lambda x: F.struct(x["dice"].alias("dice"), x["license"].alias("license"), x["notice"].alias("notice"))).alias("notices"),
     )
-    top = F.array_max("notices")
-    return found.select("doc_id", top["license"].alias("license"), top["dice"].alias("dice"), "notices")
 
 
 def corpus_licenses(spark: SparkSession, folder: str) -> DataFrame:

@@ -184,6 +184,38 @@ def test_licenses(spark, docs, rows):
     assert license_scan.scan_licenses(docs).filter("license is null").count() == len(rows)
 
 
+def test_whole_licences_headers_and_long_notices(spark):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
+        files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify,
+        merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is
+        furnished to do so, subject to the following conditions:"""
+    bsd = """# Redistribution and use in source and binary forms, with or without
+        # modification, are permitted provided that the following conditions are met:
+        #
+        # 1. Redistributions of source code must retain the above copyright notice, this
+        # list of conditions and the following disclaimer."""
+    header = """ * This program is free software: you can redistribute it and/or modify
+        * it under the terms of the GNU {}General Public License as published by
+        * the Free Software Foundation, either version {} of the License, or
+        * (at your option) any later version."""
+    creative = "This work is licensed under {} Creative Commons Attribution{} 4.0 International License."
+    cases = [
+        ("MIT", mit), ("MIT", " ".join(mit.split())), ("BSD-2-Clause", bsd),
+        ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
+        ("GPL-3.0", header.format("", 3)), ("GPL-2.0", header.format("", 2)), ("AGPL-3.0", header.format("Affero ", 3)),
+        ("LGPL-3.0", header.format("Lesser ", 3)), ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+        ("CC-BY-4.0", creative.format("a", "")), ("CC-BY-NC-4.0", creative.format("a", "-NonCommercial")),
+        ("CC-BY-SA-4.0", creative.format("the", "-ShareAlike")), ("CC-BY-NC-ND-4.0", creative.format("a", "-NonCommercial-NoDerivatives")),
+    ]
+    whole = {}
+    for name, line in license_scan.whole_texts():
+        whole.setdefault(name, []).append(line)
+    cases += [(name, "\n\n".join(lines)) for name, lines in whole.items()]
+    frame = spark.createDataFrame([(i, f"{prose(i, 30)}.\n\n{text}\n\n{prose(i + 99, 30)}") for i, (_, text) in enumerate(cases)], "doc_id long, text string")
+    got = {r["doc_id"]: r["license"] for r in license_scan.scan_licenses(frame).collect()}
+    assert [got[i] for i in range(len(cases))] == [name for name, _ in cases]
+
+
 def test_context_limits(spark, empty):
     lengths = [0, 3, 3, 10, 2000, 5000]
     histogram = spark.createDataFrame([(n, lengths.count(n)) for n in set(lengths)], "length long, documents long")

@@ -261,7 +261,10 @@ def records_of(records: DataFrame, landings: DataFrame) -> DataFrame:
     stored twice gives its records once.
     """
     copies = Window.partitionBy(*LANDING, "pos").orderBy("pos")
-    found = records.join(landings.select(*LANDING), list(LANDING))
+    # A landing may lack its time of fetching; its records lack it too.
+    chosen = landings.select(*[F.col(c).alias(f"_landing_{c}") for c in LANDING])
+    same = [F.col(c).eqNullSafe(F.col(f"_landing_{c}")) if c == "fetched_at" else F.col(c) == F.col(f"_landing_{c}") for c in LANDING]
+    found = records.join(chosen, same).drop(*chosen.columns)
     return found.withColumn("_copy", F.row_number().over(copies)).filter("_copy = 1").drop("_copy", "fetched_at")
 
 

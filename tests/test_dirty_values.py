@@ -12,7 +12,7 @@ from marketlens.plans.tables import export_table, read_csv
 from marketlens.sources.api import data_array
 from marketlens.sources.html_cards import CardSelectors, _CardParser
 from marketlens.sources.jsonld import jsonld_rating
-from marketlens.sources.landed import LandedTables, planned_pages
+from marketlens.sources.landed import LandedTables, planned_pages, records_of
 
 
 @pytest.mark.parametrize("count", ['"NaN"', '"Infinity"', "1e30", '"' + "9" * 25 + '"'])
@@ -73,3 +73,13 @@ def test_a_days_tables_are_filtered_at_the_scan(spark, sf001):
     day = LandedTables(spark, sf001, (dt.date(2025, 1, 1),))
     plan = day.listing_pages._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "crawl_date" in plan.split("PushedFilters")[1]
+
+
+def test_pages_without_a_time_of_fetching_keep_their_records(spark):
+    key = "crawl_date date, query string, page int, fetched_at timestamp_ntz"
+    day, time = dt.date(2025, 1, 1), dt.datetime(2025, 1, 1, 9)
+    landings = spark.createDataFrame([(day, "a", 1, None), (day, "a", 1, None), (day, "a", 2, time)], key)
+    records = spark.createDataFrame([(day, "a", 1, None, 0), (day, "a", 1, None, 1), (day, "a", 2, time, 0), (day, "a", 2, None, 0)], f"{key}, pos int")
+    got = records_of(records, landings)
+    assert got.columns == ["crawl_date", "query", "page", "pos"]
+    assert sorted((r["page"], r["pos"]) for r in got.collect()) == [(1, 0), (1, 1), (2, 0)]

@@ -15,7 +15,6 @@ from marketlens.llm.common import GAP, WORD, neighbours, table
 
 BUCKETS = 8192
 LEAST_SCORE = -0.3
-TRUSTED_DOCUMENTS = 20_000
 
 
 def _ngrams(docs: DataFrame, *keep: str) -> DataFrame:
@@ -104,10 +103,9 @@ def judge(docs: DataFrame, trusted: DataFrame, least_score: float = LEAST_SCORE)
     )
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame, most: int = TRUSTED_DOCUMENTS) -> DataFrame:
-    """Documents labelled as good: at most ``most`` of them, chosen by a hash of the id, so their ids fit a broadcast."""
-    chosen = labels.filter("quality = 1").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    return docs.join(F.broadcast(chosen), "doc_id", "left_semi")
+def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """All documents labelled as good."""
+    return docs.join(labels.filter("quality = 1").select("doc_id"), "doc_id", "left_semi")
 
 
 def corpus_rules(spark: SparkSession, folder: str) -> DataFrame:

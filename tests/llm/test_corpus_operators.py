@@ -176,6 +176,12 @@ def test_rule_counts_equal_brute_force(docs, rows, empty):
     assert quality_rules.judge(empty, empty).count() == 0
 
 
+def test_all_good_documents_are_trusted(spark):
+    docs = spark.range(50_000).selectExpr("id as doc_id", "'a text' as text")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as quality")
+    assert quality_rules.trusted_documents(docs, labels.union(labels)).count() == 25_000
+
+
 def test_licenses(spark, docs, rows):
     texts = [(1, prose(1, 50) + "\nReleased under the MIT licence."), (2, "Some words. Licensed under the Apache License, version 2.0! More."),
              (3, "license license apache"), (4, "released under the MIT License.\nAll rights reserved.")]

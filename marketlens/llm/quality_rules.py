@@ -15,6 +15,7 @@ from marketlens.llm.common import GAP, WORD, neighbours, table
 
 BUCKETS = 8192
 LEAST_SCORE = -0.3
+TRUSTED = 20_000  # good documents that the trusted corpus is fitted on
 
 
 def _ngrams(docs: DataFrame, *keep: str) -> DataFrame:
@@ -103,12 +104,18 @@ def judge(docs: DataFrame, trusted: DataFrame, least_score: float = LEAST_SCORE)
     )
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """All documents labelled as good."""
-    return docs.join(labels.filter("quality = 1").select("doc_id"), "doc_id", "left_semi")
+def trusted_documents(docs: DataFrame, labels: DataFrame, most: int | None = TRUSTED) -> DataFrame:
+    """At most ``most`` documents labelled as good, chosen by a hash of their ids; ``None`` takes all.
+
+    So few ids travel to the documents. Without a limit the documents' texts may have to be shuffled instead.
+    """
+    good = labels.filter("quality = 1 and doc_id is not null").select("doc_id").distinct()
+    if most is not None:
+        good = F.broadcast(good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+    return docs.join(good, "doc_id", "left_semi")
 
 
 def corpus_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """The rules on all documents, against those that ``labels`` marks as good."""
+    """The rules on all documents, against a sample of those that ``labels`` marks as good."""
     docs = table(spark, folder, "documents").select("doc_id", F.col("text").cast("string").alias("text"))
     return judge(docs, trusted_documents(docs, table(spark, folder, "labels")))

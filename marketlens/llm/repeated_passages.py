@@ -12,18 +12,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.common import table
-from marketlens.llm.words import FACTOR, STEP, Runs, small_batches, text_bytes, word_places
+from marketlens.llm.words import FACTOR, STEP, Runs, mixed, small_batches, text_bytes, word_places
 
 WINDOW = 20  # words that must be equal
 ANCHOR = 10  # words of an anchor
 GAPS = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 KEY = ["doc_id", "version"]
-STRETCH = "doc_id long, version int, anchor long, stretch long, at int, n int"
+STRETCH = "doc_id long, version int, anchor long, stretch long, at int, n int, again boolean"
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -55,18 +56,35 @@ def _stretches(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every stretch, and whether the same batch holds it ``again`` after an earlier place.
+
+    Those are settled. They get anchors of their own, so that common passages don't meet in one task.
+    """
     for batch in small_batches(batches):
         text, anchor, whole, at, n = _stretches(*_word_hashes(batch["text"]))
+        # Rows that repeat exactly share a place.
+        ordered = pc.sort_indices(batch, [(name, "ascending") for name in KEY], null_placement="at_start").to_numpy()
+        keys = [pc.fill_null(batch[name], 0).to_numpy()[ordered] for name in KEY] + [pc.is_null(batch["doc_id"]).to_numpy(zero_copy_only=False)[ordered]]
+        place = np.zeros(len(batch), np.int64)
+        place[ordered[1:]] = np.cumsum(np.any([key[1:] != key[:-1] for key in keys], axis=0))
+        spot = place[text] << 32 | at
+        order = np.lexsort((spot, whole, anchor))
+        new = np.ones(len(order), bool)
+        new[1:] = (anchor[order[1:]] != anchor[order[:-1]]) | (whole[order[1:]] != whole[order[:-1]])
+        first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+        again = np.zeros(len(text), bool)
+        again[order] = spot[order] != spot[first]
+        anchor = np.where(again, mixed(anchor.view(np.uint64) + spot.view(np.uint64)).view(np.int64), anchor)
         columns = [batch[name].take(pa.array(text)) for name in KEY]
-        found = [anchor, whole, at.astype(np.int32), n.astype(np.int32)]
-        yield pa.RecordBatch.from_arrays([*columns, *map(pa.array, found)], ["doc_id", "version", "anchor", "stretch", "at", "n"])
+        found = [anchor, whole, at.astype(np.int32), n.astype(np.int32), again]
+        yield pa.RecordBatch.from_arrays([*columns, *map(pa.array, found)], ["doc_id", "version", "anchor", "stretch", "at", "n", "again"])
 
 
 def _windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Two hashes of every window of the stretches ``unsure``."""
+    """Two hashes of every window of the stretches ``open``."""
     for batch in small_batches(batches):
         words, bounds = _word_hashes(batch["text"])
-        spans = batch["unsure"]
+        spans = batch["open"]
         text = np.repeat(np.arange(len(batch)), np.diff(spans.offsets.to_numpy()))
         spans = spans.flatten()
         at, n = (spans.field(name).to_numpy(zero_copy_only=False).astype(np.int64) for name in ("at", "n"))
@@ -81,17 +99,12 @@ def _windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for doc_id, text, fresh in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "fresh"))):
+        for doc_id, text, stretches, windows in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "repeated", "windows"))):
             words = text.split()
-            count = max(0, len(words) - WINDOW + 1)
-            known = np.zeros(count + 1, np.int64)
-            for span in fresh or ():
-                known[span["at"]] += 1
-                known[span["at"] + span["n"]] -= 1
-            repeated = np.flatnonzero(np.cumsum(known[:count]) == 0)
             edges = np.zeros(len(words) + 1, np.int64)
-            np.add.at(edges, repeated, 1)
-            np.add.at(edges, repeated + WINDOW, -1)
+            for span in (*(stretches or ()), *(windows or ())):
+                edges[span["at"]] += 1
+                edges[span["at"] + span["n"] + WINDOW - 1] -= 1
             kept = np.cumsum(edges[:-1]) == 0
             left = b" ".join(words if kept.all() else [words[i] for i in np.flatnonzero(kept)])
             rows.append((doc_id, len(words), len(words) - int(kept.sum()), left))
@@ -103,14 +116,15 @@ def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         )
 
 
-def _spans(rows: DataFrame, to: str) -> DataFrame:
-    """The stretches of each document as one array, which its own length bounds."""
-    return rows.groupBy(*[F.col(c).alias(f"_{c}") for c in KEY]).agg(F.collect_list(F.struct("at", "n")).alias(to))
+def _by_document(rows: DataFrame, **lists) -> DataFrame:
+    """Lists of stretches of each document, which its own length bounds."""
+    span = F.struct("at", "n")
+    return rows.groupBy(*[F.col(c).alias(f"_{c}") for c in KEY]).agg(*[F.collect_list(F.when(which, span)).alias(name) for name, which in lists.items()])
 
 
-def _beside(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:
+def _beside(docs: DataFrame, spans: DataFrame) -> DataFrame:
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in KEY]
-    return docs.join(spans, same[0] & same[1], how).drop(*[f"_{c}" for c in KEY])
+    return docs.join(spans, same[0] & same[1], "left").drop(*[f"_{c}" for c in KEY])
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -125,16 +139,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     read = docs.select(F.col("doc_id").cast("long"), F.hash(text).alias("version"), text.cast("binary").alias("text"))
     stretches = read.mapInArrow(_find_stretches, STRETCH)
-    first = stretches.groupBy("anchor", "stretch").agg(F.min(F.struct("doc_id", "version", "at", "n")).alias("first"))
-    several = first.groupBy("anchor").agg((F.min("stretch") < F.max("stretch")).alias("unsure"))
-    found = first.join(several, "anchor").select("first.*", "unsure")
-    unsure = _beside(read, _spans(found.filter("unsure"), "unsure"), "inner")
-    windows = unsure.mapInArrow(_windows_of, "doc_id long, version int, h1 long, h2 long, at int")
-    apart = windows.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "version", "at")).alias("first")).select("first.*", F.lit(1).alias("n"))
-    fresh = found.filter("not unsure").drop("unsure").union(apart)
-    return _beside(read, _spans(fresh, "fresh"), "left").mapInArrow(
-        _without_repeats, "doc_id long, n_words long, n_removed long, kept_text string"
-    )
+    # All stretches of an anchor meet in one partition, sorted, where both windows find what they need.
+    earlier = F.dense_rank().over(Window.partitionBy("anchor", "stretch").orderBy("doc_id", "version", "at")) > 1
+    anchor = Window.partitionBy("anchor")
+    judged = stretches.withColumn("again", F.col("again") | earlier).withColumn("several", F.min("stretch").over(anchor) < F.max("stretch").over(anchor))
+    found = _by_document(judged.filter("again or several"), repeated=F.col("again"), open=~F.col("again"))
+    marked = _beside(read, found)
+    windows = marked.filter(F.size("open") > 0).mapInArrow(_windows_of, "doc_id long, version int, h1 long, h2 long, at int")
+    twice = F.dense_rank().over(Window.partitionBy("h1", "h2").orderBy("doc_id", "version", "at")) > 1
+    single = _by_document(windows.withColumn("twice", twice).filter("twice").withColumn("n", F.lit(1)), windows=F.lit(True))
+    return _beside(marked.drop("open"), single).mapInArrow(_without_repeats, "doc_id long, n_words long, n_removed long, kept_text string")
 
 
 def corpus_repeats(spark: SparkSession, folder: str) -> DataFrame:

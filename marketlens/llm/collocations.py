@@ -21,8 +21,8 @@ from marketlens.llm.words import Runs, mixed, small_batches, text_bytes, word_pl
 LEAST = 10  # occurrences of a phrase
 MOST = 2000  # phrases of a language
 SHARE = 50  # percent of a phrase's occurrences inside a longer one, from which only that one stays
-MEMORY = 2_000_000  # word pairs that a task counts before it passes them on
-PART_BYTES = 1 << 24  # text whose counts meet in one group
+MEMORY = 1_000_000  # word pairs that a task counts before it passes them on
+PART_BYTES = 1 << 23  # text whose counts meet in one group
 
 BREAKS = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 GAPS = BREAKS | np.isin(np.arange(256), [0x20, 0x09])

@@ -22,7 +22,7 @@ LEAST = 10  # occurrences of a phrase
 MOST = 2000  # phrases of a language
 SHARE = 50  # percent of a phrase's occurrences inside a longer one, from which only that one stays
 MEMORY = 1_000_000  # word pairs that a task counts before it passes them on
-PART_BYTES = 1 << 23  # text whose counts meet in one group
+PART_BYTES = 1 << 22  # text whose counts meet in one group
 
 BREAKS = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 GAPS = BREAKS | np.isin(np.arange(256), [0x20, 0x09])
@@ -91,7 +91,7 @@ def _shards(phrases: dict, words: dict, parts: int) -> Iterator[pa.RecordBatch]:
 def _counter(parts: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         phrases, words, held = {}, {}, 0
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, 1 << 20):
             for lang, found, known in _read(batch):
                 phrases.setdefault(lang, []).append(found)
                 words.setdefault(lang, []).append(known)

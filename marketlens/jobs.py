@@ -31,6 +31,7 @@ from marketlens.operators import enrich as en
 from marketlens.operators import listings as li
 from marketlens.operators.enrich import DEFAULT_PARAMS
 from marketlens.plans import load, offers, price_moves, reports, search_ranks
+from marketlens.plans.rollback import rollback_load as undo_loads
 from marketlens.plans.store import SharedWarehouses, Warehouse, input_fingerprint
 from marketlens.plans.tables import ensure_tables as ensure_tables_at
 from marketlens.plans.tables import export_tables as export_tables_to
@@ -333,6 +334,12 @@ def snapshot_history(spark, sf_dir, run_date: dt.date | None = None, seed: int =
     )
 
 
+def rollback_load(spark, sf_dir, day: dt.date | None = None, seed: int = SEED):
+    """Backfills a warehouse, then undoes its loads from ``day`` on; by default only the last one."""
+    filled = load.backfill(_warehouse(spark, "rollback"), _tables(spark, sf_dir), seed)
+    return undo_loads(filled.warehouse, day or max(filled.dates, default=dt.date.max))
+
+
 def empty_batch_gate(spark, sf_dir):
     return load.empty_batch_gate(_tables(spark, sf_dir))
 
@@ -425,7 +432,7 @@ def evolve_history_schema(spark, sf_dir):
 def seed_sale_periods(spark, sf_dir):
     t = _tables(spark, sf_dir)
     wh = _warehouse(spark, "seed-periods")
-    wh.write_initial_periods(t.sale_periods)
+    wh.append_periods(t.sale_periods)
     load.seed_periods(wh)
     return wh.read_periods()
 

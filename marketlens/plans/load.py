@@ -9,6 +9,7 @@ appends each date's snapshot to the history, and reports per date.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,10 +27,11 @@ from marketlens.operators.catalog import (
 )
 from marketlens.operators.enrich import DEFAULT_PARAMS, ImputeParams
 from marketlens.operators.listings import batch_listings, loadable_rows
-from marketlens.plans.store import Warehouse
+from marketlens.plans.store import Warehouse, new_run
 from marketlens.sources.landed import API_SOURCE, HTML_SOURCE, LandedTables
 
 DEFAULT_SEED = 42
+LOADED = "loaded_date"  # the commit log's entries of loaded dates, with their summaries as notes
 SUMMARY_SCHEMA = (
     "run_date date, api_rows bigint, html_rows bigint, processed bigint, catalog_size bigint, history_added bigint"
 )
@@ -73,14 +75,13 @@ def _summary_rows(spark: SparkSession, per_date: dict) -> DataFrame:
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
 
-def _rows_by_date(history: DataFrame) -> dict[dt.date, int]:
-    """Row counts of history dates, which partitioned files tell without being read."""
-    return {r["crawl_date"]: r["count"] for r in history.groupBy("crawl_date").count().collect()}
-
-
-def load_batches(wh: Warehouse, rows: DataFrame, run_time_of=run_time_at(), keep_added: bool = False) -> LoadOutcome:
+def load_batches(wh: Warehouse, rows: DataFrame, run_time_of=run_time_at(), keep_added: bool = False, facts: dict | None = None) -> LoadOutcome:
     """Apply the batches of every date in `rows` to the warehouse, in date order.
 
+    Catalog, history and summaries are committed in one write at the end, so a load that was stopped before has
+    changed nothing and can be repeated. ``facts`` maps dates to further values for their summaries; its dates count as loaded
+    even without rows.
+
     rows are loadable rows (crawl_date, seq, the 17 columns, imputed_fields); dates
     without rows load nothing. Raises BatchRejected, before writing, if any date fails.
     With keep_added the outcome holds the inserted history rows, at the price of a copy.
@@ -101,26 +102,26 @@ def load_batches(wh: Warehouse, rows: DataFrame, run_time_of=run_time_at(), keep
     groups = wh.stage(collapse_duplicates(staged), "groups")
     group_rows = groups_as_catalog_rows(groups, run_time_of(F.col("crawl_date")))
     dates = load_date_list(group_rows)
-    if not dates:
-        return LoadOutcome(spark.createDataFrame([], SUMMARY_SCHEMA), [], None, None, groups)
-    current = wh.read_catalog()
-    entries = wh.write_catalog_versions(catalog_by_date(current, group_rows, dates), dates)
-    versions = wh.read_written_versions(entries)
-    sizes = {r["version_date"]: r["n"] for r in versions.groupBy("version_date").agg(F.count(F.lit(1)).alias("n")).collect()}
-    of_dates = F.col("crawl_date").isin(dates)
-    history = wh.read_history().filter(of_dates)
-    added = insert_if_absent(snapshot_candidates(versions, run_time_of), history)
-    if keep_added:
-        added = wh.stage(added, "history-added")
-    before = _rows_by_date(history)
-    wh.append_history(added)
-    after = _rows_by_date(wh.read_history().filter(of_dates))
-    wh.commit("price_history", [(0, d, "append") for d in dates])
-    per_date = {}
-    for d in dates:
-        c = counts.get(d, {"api": 0, "html": 0, "processed": 0})
-        per_date[d] = {**c, "catalog_size": sizes.get(d, 0), "history_added": after.get(d, 0) - before.get(d, 0)}
-    return LoadOutcome(_summary_rows(spark, per_date), dates, versions, added if keep_added else None, groups)
+    run, facts = new_run(), facts or {}
+    entries, versions, added, sizes, history_added = [], None, None, {}, {}
+    if dates:
+        written = wh.write_catalog_versions(catalog_by_date(wh.read_catalog(), group_rows, dates), dates, run)
+        versions = wh.read_written_versions(written)
+        sizes = {r["version_date"]: r["count"] for r in versions.groupBy("version_date").count().collect()}
+        history = wh.read_history().filter(F.col("crawl_date").isin(dates))
+        added = insert_if_absent(snapshot_candidates(versions, run_time_of), history)
+        if keep_added:
+            added = wh.stage(added, "history-added")
+        wh.write_history(added, run)
+        history_added = {r["crawl_date"]: r["count"] for r in wh.written_history(run).groupBy("crawl_date").count().collect()}
+        entries = [("all_products", *entry) for entry in written] + [("price_history", 0, d, run) for d in dates]
+    nothing = {"api": 0, "html": 0, "processed": 0}
+    per_date = {
+        d: {**counts.get(d, nothing), "catalog_size": sizes.get(d, 0), "history_added": history_added.get(d, 0)} for d in {*dates, *facts}
+    }
+    if per_date:
+        wh.commit(entries + [(LOADED, 0, d, run, json.dumps(row | facts.get(d, {}))) for d, row in per_date.items()])
+    return LoadOutcome(_summary_rows(spark, {d: per_date[d] for d in dates}), dates, versions, added if keep_added else None, groups)
 
 
 def prepare_warehouse(wh: Warehouse, tables: LandedTables, run_ts: dt.datetime | None = None) -> None:

@@ -1,10 +1,11 @@
 """A warehouse of Parquet tables: a versioned catalog, an append-only history, the calendar.
 
-Parquet has no MERGE and a table cannot be overwritten while it is read, so every catalog
-load writes new versions into their own partition folders and then records them in a
-commit log; readers use the latest committed version only, so a failed or half-written
-load is never seen. History is append-only and partitioned by crawl_date, so a day's
-anti-join reads only that day's partition. File-system checks go through Hadoop's
+Parquet has no MERGE and a table cannot be overwritten while it is read, so every load writes
+its catalog versions and its history rows into folders of its own run and then records all of
+them in one write to a commit log. Readers use committed runs only, so a load that was stopped
+at any point is never seen and can simply be repeated; a load that is undone is marked in the
+log and disappears from view. History is partitioned by run and crawl_date, so a day's
+anti-join reads only that day's partitions. File-system checks go through Hadoop's
 FileSystem, so the same code works on HDFS, object stores and local disks.
 """
 
@@ -20,7 +21,12 @@ from pyspark.sql.types import LongType, StringType, StructType
 from marketlens import schemas
 from marketlens.operators.catalog import evolve_catalog_schema, evolve_history_schema
 
-COMMIT_SCHEMA = "table_name string, version bigint, version_date date, run string, committed_at timestamp_ntz"
+COMMIT_SCHEMA = "table_name string, version bigint, version_date date, run string, committed_at timestamp_ntz, note string"
+UNDONE = "undone"
+
+
+def new_run() -> str:
+    return uuid.uuid4().hex[:12]
 
 
 class Warehouse:
@@ -53,21 +59,28 @@ class Warehouse:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
         return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
 
-    def commit(self, table_name: str, entries: list[tuple[int, dt.date | None, str]]) -> None:
+    def commit(self, entries: list[tuple]) -> None:
+        """Records (table, version, date, run[, note]) entries in one write: readers see all of them or none."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(table_name, v, d, r, now) for v, d, r in entries]
+        rows = [(table, version, day, run, now, *(note or [None])) for table, version, day, run, *note in entries]
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commits_path)
 
+    def committed(self, table_name: str) -> list:
+        """The table's entries that were not undone, by version; there are a few for each day of crawling."""
+        log = self.commits().filter(F.col("table_name").isin(table_name, UNDONE)).collect()
+        undone = {(r["run"], r["version_date"]) for r in log if r["table_name"] == UNDONE}
+        shown = [r for r in log if r["table_name"] == table_name and (r["run"], r["version_date"]) not in undone]
+        return sorted(shown, key=lambda r: r["version"])
+
     def latest(self, table_name: str):
         """(version, version_date, run) of the newest committed version, or None."""
-        row = (
-            self.commits()
-            .filter(F.col("table_name") == table_name)
-            .orderBy(F.col("version").desc())
-            .select("version", "version_date", "run")
-            .first()
-        )
-        return None if row is None else (row["version"], row["version_date"], row["run"])
+        shown = self.committed(table_name)
+        return (shown[-1]["version"], shown[-1]["version_date"], shown[-1]["run"]) if shown else None
+
+    def next_version(self) -> int:
+        """The catalog version after all that were ever committed, undone ones included."""
+        last = self.commits().filter(F.col("table_name") == "all_products").agg(F.max("version")).first()[0]
+        return 0 if last is None else last + 1
 
     def has_table(self, table_name: str) -> bool:
         return self.latest(table_name) is not None
@@ -83,11 +96,9 @@ class Warehouse:
         v, _, run = latest
         return self.spark.read.schema(schemas.CATALOG).parquet(self.catalog_version_path(v, run))
 
-    def write_catalog_versions(self, versions: DataFrame, dates: list[dt.date]) -> list[tuple[int, dt.date, str]]:
-        """Write one catalog version per date (one job, partitioned) and commit them."""
-        latest = self.latest("all_products")
-        base = 0 if latest is None else latest[0] + 1
-        run = uuid.uuid4().hex[:12]
+    def write_catalog_versions(self, versions: DataFrame, dates: list[dt.date], run: str) -> list[tuple[int, dt.date, str]]:
+        """Write one catalog version per date (one job, partitioned) and return their entries, still to be committed."""
+        base = self.next_version()
         out = versions.withColumns(
             {"version": (F.col("version_index") - 1 + F.lit(base)).cast("bigint"), "run": F.lit(run)}
         )
@@ -96,9 +107,7 @@ class Warehouse:
         out.select(*schemas.CATALOG_COLUMNS, "version", "run").hint("rebalance", "version").write.mode(
             "append"
         ).partitionBy("version", "run").parquet(self.path("all_products"))
-        entries = [(base + i, d, run) for i, d in enumerate(dates)]
-        self.commit("all_products", entries)
-        return entries
+        return [(base + i, d, run) for i, d in enumerate(dates)]
 
     def read_written_versions(self, entries: list[tuple[int, dt.date, str]]) -> DataFrame:
         """The catalog rows of versions written by one call, with their version_date."""
@@ -114,41 +123,52 @@ class Warehouse:
         )
 
     def write_initial_catalog(self, catalog: DataFrame) -> None:
-        run = uuid.uuid4().hex[:12]
+        run = new_run()
         evolve_catalog_schema(catalog).write.mode("append").parquet(self.catalog_version_path(0, run))
-        self.commit("all_products", [(0, None, run)])
+        self.commit([("all_products", 0, None, run)])
+
+    # -- tables that only grow --------------------------------------------------
+    def _write_run(self, name: str, rows: DataFrame, run: str, *by: str) -> None:
+        out = rows.withColumn("load", F.lit(run))
+        (out.hint("rebalance", *by) if by else out).write.mode("append").partitionBy("load", *by).parquet(self.path(name))
+
+    def _read_runs(self, name: str, schema: StructType) -> DataFrame:
+        """The rows of committed runs, or of single dates of them; the choice is made by folders alone."""
+        shown = self.committed(name)
+        whole = F.col("load").isin([r["run"] for r in shown if r["version_date"] is None])
+        days = [f"{r['run']}/{r['version_date']}" for r in shown if r["version_date"] is not None]
+        chosen = whole | F.concat_ws("/", "load", "crawl_date").isin(days) if days else whole
+        stored = StructType(list(schema.fields)).add("load", StringType())
+        return self.spark.read.schema(stored).parquet(self.path(name)).filter(chosen).select(*schema.fieldNames())
 
     # -- history -------------------------------------------------------------
-    @property
-    def history_path(self) -> str:
-        return self.path("price_history")
-
     def read_history(self) -> DataFrame:
-        return self.spark.read.schema(schemas.PRICE_HISTORY).parquet(self.history_path)
+        return self._read_runs("price_history", schemas.PRICE_HISTORY)
+
+    def write_history(self, rows: DataFrame, run: str) -> None:
+        """Write history rows that readers see once their run and dates are committed."""
+        self._write_run("price_history", rows.select(*schemas.HISTORY_COLUMNS), run, "crawl_date")
+
+    def written_history(self, run: str) -> DataFrame:
+        stored = StructType(list(schemas.PRICE_HISTORY.fields)).add("load", StringType())
+        return self.spark.read.schema(stored).parquet(self.path("price_history")).filter(F.col("load") == run).drop("load")
 
     def append_history(self, rows: DataFrame) -> None:
-        rows.select(*schemas.HISTORY_COLUMNS).hint("rebalance", "crawl_date").write.mode("append").partitionBy(
-            "crawl_date"
-        ).parquet(self.history_path)
+        run = new_run()
+        self.write_history(rows, run)
+        self.commit([("price_history", 0, None, run)])
 
     def write_initial_history(self, history: DataFrame) -> None:
         self.append_history(evolve_history_schema(history))
-        self.commit("price_history", [(0, None, "initial")])
 
     # -- sale calendar -------------------------------------------------------
-    @property
-    def periods_path(self) -> str:
-        return self.path("sale_periods")
-
     def read_periods(self) -> DataFrame:
-        return self.spark.read.schema(schemas.SALE_PERIODS).parquet(self.periods_path)
+        return self._read_runs("sale_periods", schemas.SALE_PERIODS)
 
     def append_periods(self, rows: DataFrame) -> None:
-        rows.select(*schemas.SALE_PERIODS.fieldNames()).write.mode("append").parquet(self.periods_path)
-
-    def write_initial_periods(self, periods: DataFrame) -> None:
-        self.append_periods(periods)
-        self.commit("sale_periods", [(0, None, "initial")])
+        run = new_run()
+        self._write_run("sale_periods", rows.select(*schemas.SALE_PERIODS.fieldNames()), run)
+        self.commit([("sale_periods", 0, None, run)])
 
     # -- staging -------------------------------------------------------------
     def stage(self, df: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
@@ -167,7 +187,7 @@ class Warehouse:
         if not self.has_table("price_history"):
             self.write_initial_history(history)
         if periods is not None and not self.has_table("sale_periods"):
-            self.write_initial_periods(periods)
+            self.append_periods(periods)
 
 
 def input_fingerprint(spark: SparkSession, base_dir: str, names, extra: str = "") -> str:

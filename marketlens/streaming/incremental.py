@@ -3,8 +3,8 @@
 The three page tables are read as one stream. Each micro-batch only lands its rows in staging tables,
 in a folder of its own that a replay overwrites. Once the available input is drained, every crawl date
 that isn't loaded yet is complete, whichever table or file its rows came in: these dates are loaded in
-ascending order with the code of the daily load. A date's summary is its entry in the commit log, so
-both are written in one step, and a restart resumes after the last committed date.
+ascending order with the code of the daily load. Catalog, history and summaries of these dates are committed in
+one step, so a load that was stopped at any point has changed nothing, and a restart repeats it from the same catalog.
 
 A landing fetched at or after its date + lateness is dropped and counted, and so is one that arrives
 in a later run, after its date was loaded.
@@ -26,7 +26,6 @@ from marketlens.sources.landed import LandedTables
 from marketlens.streaming.sinks import read_landed_stream, write_batch
 
 PAGE_TABLES = ("api_pages", "listing_pages", "product_pages")
-LOADED = "loaded_date"
 DEFAULT_LATENESS_DAYS = 4
 INCREMENTAL_SCHEMA = load.SUMMARY_SCHEMA + ", dropped bigint"
 
@@ -94,8 +93,7 @@ def _stream(spark: SparkSession, base_dir: str, max_files: int | None) -> DataFr
 
 def _loaded(wh: Warehouse) -> dict[dt.date, dict]:
     """The committed dates with their summaries."""
-    rows = wh.commits().filter(F.col("table_name") == LOADED).select("version_date", "run").collect()
-    return {r["version_date"]: json.loads(r["run"]) for r in rows}
+    return {r["version_date"]: json.loads(r["note"]) for r in wh.committed(load.LOADED)}
 
 
 def _landings(spark: SparkSession, staging: str, lateness: int) -> dict[dt.date, dict[str, int]]:
@@ -111,28 +109,6 @@ def _landings(spark: SparkSession, staging: str, lateness: int) -> dict[dt.date,
     return {r["crawl_date"]: {"landed": r["landed"], "used": r["used"]} for r in counts.collect()}
 
 
-def _load(wh: Warehouse, tables: StagedTables, seed: int) -> None:
-    """Loads the open dates, ascending, and commits each with its summary."""
-    rows = load.batch_rows(tables, seed)
-    outcome = load.load_batches(wh, rows, load.run_time_at())
-    loaded = {r["run_date"]: r.asDict() for r in outcome.summary.collect()}
-    # A load that was stopped after its history was written finds nothing to add when it is repeated,
-    # so what a date added is told from the history itself.
-    dates = F.col("crawl_date").isin(*tables.dates)
-    now, before = (
-        {r["crawl_date"]: r["count"] for r in df.filter(dates).groupBy("crawl_date").count().collect()}
-        for df in (wh.read_history(), tables.price_archive)
-    )
-    landings = _landings(wh.spark, tables.staging, tables.lateness_days)
-    entries = []
-    for d in tables.dates:
-        row = loaded.get(d, {})
-        summary = {name: row.get(name, 0) for name in ("api_rows", "html_rows", "processed", "catalog_size")}
-        summary["history_added"] = now.get(d, 0) - before.get(d, 0) if row else 0
-        entries.append((0, d, json.dumps(summary | {"used": landings.get(d, {}).get("used", 0)})))
-    wh.commit(LOADED, entries)
-
-
 def run_incremental(
     spark: SparkSession,
     base_dir: str,
@@ -160,11 +136,12 @@ def run_incremental(
     )
     query.awaitTermination()
     planned = sorted(r["crawl_date"] for r in base.crawl_plan.select("crawl_date").distinct().collect())
-    done = _loaded(wh)
+    done, landings = _loaded(wh), _landings(spark, staging, lateness_days)
     if todo := tuple(d for d in planned if d not in done):
-        _load(wh, StagedTables(base, staging, lateness_days, todo), seed)
-    landings, rows = _landings(spark, staging, lateness_days), []
+        used = {d: {"used": landings.get(d, {}).get("used", 0)} for d in todo}
+        load.load_batches(wh, load.batch_rows(StagedTables(base, staging, lateness_days, todo), seed), facts=used)
+    rows = []
     for d, r in sorted(_loaded(wh).items()):
-        dropped = landings.get(d, {}).get("landed", 0) - r["used"]
-        rows.append((d, r["api_rows"], r["html_rows"], r["processed"], r["catalog_size"], r["history_added"], dropped))
+        dropped = landings.get(d, {}).get("landed", 0) - r.get("used", 0)
+        rows.append((d, r["api"], r["html"], r["processed"], r["catalog_size"], r["history_added"], dropped))
     return spark.createDataFrame(rows, INCREMENTAL_SCHEMA)

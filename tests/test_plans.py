@@ -61,4 +61,4 @@ def test_history_reads_prune_by_date(spark, work_dir):
     wh.append_history(rows)
     df = wh.read_history().filter(F.col("crawl_date").isin([dt.date(2025, 1, 2)]))
     plan = _plan(df)
-    assert "PartitionFilters: [isnotnull(crawl_date" in plan and df.count() == 1
+    assert re.search(r"PartitionFilters: \[[^\n]*crawl_date", plan) and df.count() == 1

@@ -30,14 +30,14 @@ from marketlens.operators import catalog as cat
 from marketlens.operators import enrich as en
 from marketlens.operators import listings as li
 from marketlens.operators.enrich import DEFAULT_PARAMS
-from marketlens.plans import load, offers, price_moves, reports, search_ranks
+from marketlens.plans import load, offers, price_moves, reports, search_ranks, units
 from marketlens.plans.rollback import rollback_load as undo_loads
 from marketlens.plans.store import SharedWarehouses, Warehouse, input_fingerprint
 from marketlens.plans.tables import ensure_tables as ensure_tables_at
 from marketlens.plans.tables import export_tables as export_tables_to
 from marketlens.session import checkpoint_root, new_work_dir
 from marketlens.sources import api as api_src
-from marketlens.sources import html_cards, jsonld, landed
+from marketlens.sources import html_cards, jsonld, landed, rendered_cards
 from marketlens.sources.landed import API_SOURCE, HTML_SOURCE, LandedTables
 
 SEED = load.DEFAULT_SEED
@@ -105,6 +105,10 @@ def html_card_scan(spark, sf_dir):
     return li.html_cards(t.crawl_plan, t.listing_pages)
 
 
+def rendered_card_text(spark, sf_dir):
+    return rendered_cards.rendered_card_text(landed.read_table(spark, sf_dir, "styled_pages"))
+
+
 def complete_cards(spark, sf_dir):
     t = _tables(spark, sf_dir)
     return html_cards.complete_cards(li.html_cards(t.crawl_plan, t.listing_pages))
@@ -540,6 +544,21 @@ def sponsored_saturation(spark, sf_dir):
     return reports.sponsored_saturation(_plain_listings(spark, sf_dir))
 
 
+def _observed_counts(spark, sf_dir):
+    t = _tables(spark, sf_dir)
+    groups = batch_ops.collapse_duplicates(load.batch_rows(t, SEED, impute=False))
+    return units.observations(groups, t.price_archive)
+
+
+def monthly_units(spark, sf_dir):
+    return units.monthly_units(_observed_counts(spark, sf_dir))
+
+
+def sale_calendar_units(spark, sf_dir):
+    periods = cat.seed_sale_periods(spark, _tables(spark, sf_dir).sale_periods, dt.datetime(2025, 1, 1))
+    return units.sale_calendar_units(_observed_counts(spark, sf_dir), periods)
+
+
 def crawl_coverage(spark, sf_dir):
     t = _tables(spark, sf_dir)
     return reports.crawl_coverage(t.crawl_plan, t.api_pages, t.listing_pages)

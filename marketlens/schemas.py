@@ -59,6 +59,15 @@ PRODUCT_PAGES = _s(
     ("fetched_at", TimestampNTZType()),
 )
 
+STYLED_PAGES = _s(
+    ("snap_id", LongType()),
+    ("crawl_date", DateType()),
+    ("query", StringType()),
+    ("page", IntegerType()),
+    ("html", StringType()),
+    ("captured_at", TimestampNTZType()),
+)
+
 CATALOG_LEGACY = _s(
     ("id", LongType()),
     ("name", StringType()),
@@ -101,6 +110,7 @@ LANDED = {
     "api_pages": API_PAGES,
     "listing_pages": LISTING_PAGES,
     "product_pages": PRODUCT_PAGES,
+    "styled_pages": STYLED_PAGES,
     "catalog_legacy": CATALOG_LEGACY,
     "price_archive": PRICE_ARCHIVE,
     "shop_pool": SHOP_POOL,

@@ -583,6 +583,12 @@ def streaming_ratings(spark, sf_dir):
     return run_ratings(spark, sf_dir, new_work_dir(spark, "stream-ratings"))
 
 
+def streaming_card_ratings(spark, sf_dir):
+    from marketlens.streaming.card_ratings import run_card_ratings
+
+    return run_card_ratings(spark, sf_dir, new_work_dir(spark, "stream-card-ratings")).drop("closed")
+
+
 def incremental_load(spark, sf_dir):
     from marketlens.streaming.incremental import run_incremental
 

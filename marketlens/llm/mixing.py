@@ -101,15 +101,14 @@ def apply_mix(docs: DataFrame, **settings) -> DataFrame:
         .agg(F.sum("taken").alias("_taken"), F.count(F.lit(1)).alias("_rows"))
         .withColumnRenamed("doc_id", "_id").withColumnRenamed("size", "_size")
     )
-    numbered = docs.withColumn("_words", count_words(F.col("text"))).join(
-        uses, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_words") == F.col("_size"))
-    )
+    whole = docs.select(F.struct("*").alias("row"), count_words(F.col("text")).alias("_words"))
+    numbered = whole.join(uses, F.col("row.doc_id").eqNullSafe(F.col("_id")) & (F.col("_words") == F.col("_size")))
     taken = F.ceil(F.col("_taken") / F.col("_rows"))
     copies = numbered.withColumn("_left", F.explode(F.sequence(taken, F.lit(1), -F.col("_size"))))
     cut = F.col("_left") < F.col("_size")
-    first = F.array_join(F.slice(F.split(F.ltrim(F.col("text")), GAP), 1, F.greatest(F.lit(1), F.col("_left")).cast("int")), " ")
-    text = F.when(cut, first).otherwise(F.col("text"))
-    return copies.withColumn("text", text).select(*docs.columns)
+    first = F.array_join(F.slice(F.split(F.ltrim(F.col("row.text")), GAP), 1, F.greatest(F.lit(1), F.col("_left")).cast("int")), " ")
+    text = F.when(cut, first).otherwise(F.col("row.text"))
+    return copies.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def corpus_mix(spark: SparkSession, folder: str) -> DataFrame:

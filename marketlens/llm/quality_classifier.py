@@ -16,12 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import held_out, table
-from marketlens.llm.training import labelled_sample
+from marketlens.llm.common import table
+from marketlens.llm.training import labelled_sample, rows_where, scored
 
 LABELLED = 5000  # labelled documents that vote
 TERMS = 2048
 DIMENSIONS = 64
+GOOD = 0.3  # the least score of a good document
 NEIGHBOURS = 15
 REPEAT = 10  # a repeated word weighs as much as so many triples
 PIECE = 1 << 20  # bytes of a long text counted at once
@@ -63,22 +64,21 @@ class QualityModel:
         total = weight.sum(axis=1)
         return np.where(total > 1e-9, (weight * self.votes[best]).sum(axis=1) / np.maximum(total, 1e-9), self.prior)
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id``, ``held_out``, ``score`` from 0 to 1 and ``predicted`` for every whole text.
-
-        Texts without a term, and all texts if nothing is labelled, get the share of label 1 as score.
-        """
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        """From 0 to 1 for each text. Texts without a term, and all texts if nothing is labelled, get the share of label 1."""
+        if not len(self.votes):
+            return np.full(len(texts), np.clip(self.prior, 0, 1))
+        blocks = [texts.slice(at, BLOCK) for at in range(0, len(texts), BLOCK)]
+        votes = [self.vote(np.array([term_counts(text.as_py()) for text in block])) for block in blocks]
+        return np.clip(np.concatenate([*votes, np.empty(0)]), 0, 1)
 
-        def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for at in range(0, batch.num_rows, BLOCK):
-                    part = batch.slice(at, BLOCK)
-                    counts = np.array([term_counts(text.as_py()) for text in part.column(1)])
-                    scores = self.vote(counts) if len(self.votes) else np.full(len(counts), self.prior)
-                    yield pa.record_batch({"doc_id": part.column(0), "score": pa.array(np.clip(scores, 0, 1), pa.float64())})
+    def score(self, docs: DataFrame) -> DataFrame:
+        """``doc_id``, ``held_out``, ``score`` and ``predicted`` for every whole text."""
+        return scored(docs, self.scores).withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
 
-        scored = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(judge, "doc_id long, score double")
-        return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    def good_documents(self, docs: DataFrame) -> DataFrame:
+        """The good rows of ``docs``, with all their columns."""
+        return rows_where(docs, lambda texts: self.scores(texts) >= GOOD)
 
 
 def train(docs: DataFrame, labels: DataFrame, most: int = LABELLED) -> QualityModel:

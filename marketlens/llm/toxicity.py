@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import GAP, held_out, table
-from marketlens.llm.training import labelled_sample, logistic, probability
+from marketlens.llm.common import GAP, table
+from marketlens.llm.training import labelled_sample, logistic, probability, rows_where, scored
 
+TOXIC = 0.5  # the least score of a toxic document
 LABELLED = 12_000  # labelled documents to learn from
 WORDS = 3000, 4000  # words in the toxic and the ordinary dictionary
 FRAME = "<window>"  # stands before each window, so that both compressors have begun
@@ -109,22 +110,19 @@ class ToxicityModel:
     gain: int
     weights: np.ndarray
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id``, ``held_out``, ``score`` from 0 to 1 and ``predicted`` for every whole text.
-
-        Null and empty texts get the score of a text without any suspicious window.
-        """
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        """From 0 to 1 for each text. Null and empty texts get the score of a text without any suspicious window."""
+        counts = list(Distances.of(self.toxic, self.ordinary).suspects(texts))
+        hits = np.array([sum(n <= self.length and g >= self.gain for n, g in found) for found, _ in counts], float)
+        return probability(self.weights, _features(hits, np.array([n for _, n in counts], float)))
 
-        def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            distances = Distances.of(self.toxic, self.ordinary)
-            for batch in batches:
-                counts = list(distances.suspects(batch.column(1)))
-                hits = np.array([sum(n <= self.length and g >= self.gain for n, g in found) for found, _ in counts], float)
-                scores = probability(self.weights, _features(hits, np.array([n for _, n in counts], float)))
-                yield pa.record_batch({"doc_id": batch.column(0), "score": pa.array(scores, pa.float64())})
+    def score(self, docs: DataFrame) -> DataFrame:
+        """``doc_id``, ``held_out``, ``score`` and ``predicted`` for every whole text."""
+        return scored(docs, self.scores).withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
 
-        scored = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(judge, "doc_id long, score double")
-        return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    def ordinary_documents(self, docs: DataFrame) -> DataFrame:
+        """The rows of ``docs`` that aren't toxic, with all their columns."""
+        return rows_where(docs, lambda texts: self.scores(texts) < TOXIC)
 
 
 def train(docs: DataFrame, labels: DataFrame, most: int = LABELLED) -> ToxicityModel:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +22,28 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -
     return docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(rows), "doc_id").select("text", "y")
 
 
+def scored(docs: DataFrame, scores: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """``doc_id``, ``held_out`` and ``score`` of every document."""
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"doc_id": batch.column(0), "score": pa.array(scores(batch.column(1)), pa.float64())})
+
+    found = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(judge, "doc_id long, score double")
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score")
+
+
+def rows_where(docs: DataFrame, wanted: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows whose texts are ``wanted``. Rows pass the tasks that judge them as a whole, so nothing is joined or shuffled."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(wanted(batch.column(1)))).select(["row"])
+
+    rows = docs.select(F.struct("*").alias("row"), F.col("text").cast("string").alias("text"))
+    return rows.mapInArrow(choose, rows.select("row").schema).select("row.*")
+
+
 def logistic(features: np.ndarray, y: np.ndarray, penalty: float = 1e-2) -> tuple[np.ndarray, float]:
     """Weights of a logistic regression, the constant first, and its mean loss; Newton's method."""
     x = np.column_stack([np.ones(len(y)), features])

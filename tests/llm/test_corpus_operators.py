@@ -179,7 +179,8 @@ def test_rule_counts_equal_brute_force(docs, rows, empty):
 def test_all_good_documents_are_trusted(spark):
     docs = spark.range(50_000).selectExpr("id as doc_id", "'a text' as text")
     labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as quality")
-    assert quality_rules.trusted_documents(docs, labels.union(labels)).count() == 25_000
+    assert quality_rules.trusted_documents(docs, labels.union(labels), None).count() == 25_000
+    assert quality_rules.trusted_documents(docs, labels.union(labels)).count() == quality_rules.TRUSTED
 
 
 def test_licenses(spark, docs, rows):

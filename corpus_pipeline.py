@@ -18,32 +18,30 @@ from marketlens.session import new_work_dir
 NEAR_PERCENT = 80  # of their shingles that two documents share if only one of them is to stay
 
 
-def _keep(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents whose id has a row in ``verdicts``; documents without an id stay."""
-    kept = verdicts.select(F.col("doc_id").alias("_kept")).filter("_kept is not null").distinct()
-    named = docs.filter("doc_id is not null").join(kept, F.col("doc_id") == F.col("_kept"), "left_semi")
-    return named.unionByName(docs.filter("doc_id is null"))
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    model = toxicity.train(docs, table(spark, folder, "labels"))
-    return _keep(docs, model.score(docs).filter("predicted = 0"))
+    """Rejects documents that a model learned from ``labels.toxic`` finds toxic."""
+    return toxicity.train(docs, table(spark, folder, "labels")).ordinary_documents(docs)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    model = quality_classifier.train(docs, table(spark, folder, "labels"))
-    return _keep(docs, model.score(docs).filter("predicted = 1"))
+    """Rejects documents that a model learned from ``labels.quality`` finds poor."""
+    return quality_classifier.train(docs, table(spark, folder, "labels")).good_documents(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return _keep(docs, near_duplicates.near_duplicates(docs, NEAR_PERCENT).filter("kept")).dropDuplicates(["doc_id", "text"])
+    """Leaves one document of each group of near copies, and of rows that repeat; others without an id stay."""
+    kept = near_duplicates.near_duplicates(docs, NEAR_PERCENT).filter("kept").select("doc_id")
+    found = docs.join(kept, docs["doc_id"] == kept["doc_id"], "left_semi").union(docs.filter("doc_id is null"))
+    return found.dropDuplicates(["doc_id", "text"])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Repeats, leaves out and cuts documents so that the sources reach their target weights."""
     return mixing.apply_mix(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Packs what is left into sequences; a row for each piece of a document."""
     return packing.pack_documents(docs)
 
 

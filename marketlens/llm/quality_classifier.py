@@ -43,6 +43,19 @@ def term_counts(text: str | None) -> np.ndarray:
     return counts
 
 
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)).astype(np.float32)
+
+
+def _collected(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Labels and term counts of the labelled sample, a row of ``TERMS`` numbers for each document."""
+    found = rows.collect()
+    counts = np.empty((len(found), TERMS), np.float32)
+    for at, row in enumerate(found):
+        counts[at] = np.frombuffer(row["counts"], np.float32)
+    return np.array([row["y"] for row in found], float), counts
+
+
 @dataclass
 class QualityModel:
     weights: np.ndarray  # of each term, by how few documents have it
@@ -52,8 +65,7 @@ class QualityModel:
     prior: float
 
     def latent(self, counts: np.ndarray) -> np.ndarray:
-        vectors = (np.log1p(counts) * self.weights) @ self.axes
-        return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)).astype(np.float32)
+        return _unit((np.log1p(counts) * self.weights) @ self.axes)
 
     def vote(self, counts: np.ndarray) -> np.ndarray:
         """The share of label 1 among the nearest labelled documents, each weighted by its similarity."""
@@ -89,21 +101,19 @@ def train(docs: DataFrame, labels: DataFrame, most: int = LABELLED) -> QualityMo
             counts = [term_counts(text.as_py()).astype(np.float32).tobytes() for text in batch.column(0)]
             yield pa.record_batch({"y": batch.column(1), "counts": pa.array(counts, pa.binary())})
 
-    rows = labelled_sample(docs, labels, "quality", most).mapInArrow(count, "y int, counts binary").collect()
-    y = np.array([r["y"] for r in rows], float)
-    counts = np.frombuffer(b"".join(r["counts"] for r in rows), np.float32).reshape(len(rows), TERMS)
-    weights = np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0))) + 0.1
+    y, matrix = _collected(labelled_sample(docs, labels, "quality", most).mapInArrow(count, "y int, counts binary"))
+    weights = (np.log((1 + len(y)) / (1 + np.count_nonzero(matrix, axis=0))) + 0.1).astype(np.float32)
     weights[-1] *= REPEAT
-    matrix = np.log1p(counts) * weights.astype(np.float32)
+    # The sample's matrix is the largest thing on the driver, so it is changed in place.
+    np.log1p(matrix, out=matrix)
+    matrix *= weights
     # Randomised range finder: a few products with the matrix find its leading directions.
     base = np.random.default_rng(0).standard_normal((TERMS, DIMENSIONS + 16)).astype(np.float32)
     for _ in range(4):
         base = np.linalg.qr(matrix.T @ (matrix @ base))[0]
     _, values, turned = np.linalg.svd(matrix @ base, full_matrices=False)
-    axes = base @ turned[:DIMENSIONS].T if len(rows) else base[:, :DIMENSIONS]
-    model = QualityModel(weights, axes, np.zeros((0, DIMENSIONS), np.float32), y, float((y.sum() + 1) / (len(y) + 2)))
-    model.voters = model.latent(counts) if len(rows) else model.voters
-    return model
+    axes = base @ turned[:DIMENSIONS].T if len(y) else base[:, :DIMENSIONS]
+    return QualityModel(weights, axes, _unit(matrix @ axes), y, float((y.sum() + 1) / (len(y) + 2)))
 
 
 def corpus_quality(spark: SparkSession, folder: str) -> DataFrame:

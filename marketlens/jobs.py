@@ -31,6 +31,7 @@ from marketlens.operators import enrich as en
 from marketlens.operators import listings as li
 from marketlens.operators.enrich import DEFAULT_PARAMS
 from marketlens.plans import load, offers, price_moves, reports, search_ranks, units
+from marketlens.plans import span_report as span_reports
 from marketlens.plans.rollback import rollback_load as undo_loads
 from marketlens.plans.store import SharedWarehouses, Warehouse, input_fingerprint
 from marketlens.plans.tables import ensure_tables as ensure_tables_at
@@ -559,6 +560,14 @@ def sale_calendar_units(spark, sf_dir):
     return units.sale_calendar_units(_observed_counts(spark, sf_dir), periods)
 
 
+def span_report(spark, sf_dir, first: dt.date = dt.date.min, last: dt.date = dt.date.max):
+    """Stores a summary of every crawl date and answers a span from the summaries; by default all days."""
+    listings, wh = _plain_listings(spark, sf_dir), _warehouse(spark, "day-summaries")
+    days = sorted(r["crawl_date"] for r in _tables(spark, sf_dir).crawl_plan.select("crawl_date").distinct().collect())
+    span_reports.summarise_days(wh, listings, days)
+    return span_reports.span_report(wh, first, last)
+
+
 def crawl_coverage(spark, sf_dir):
     t = _tables(spark, sf_dir)
     return reports.crawl_coverage(t.crawl_plan, t.api_pages, t.listing_pages)

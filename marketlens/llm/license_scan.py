@@ -39,7 +39,7 @@ TEMPLATES = [
 TEMPLATES += [
     (name, f"you can redistribute it and/or modify it under the terms of the GNU {kind}General Public License as published by "
            f"the Free Software Foundation, either version {version} of the License, or (at your option) any later version")
-    for name, kind, version in [("GPL-2.0", "", "2"), ("LGPL-2.1", "Lesser ", "2.1"), ("LGPL-3.0", "Lesser ", "3")]
+    for name, kind, version in [("GPL-2.0", "", "2"), ("LGPL-2.1", "Lesser ", "2.1"), ("LGPL-3.0", "Lesser ", "3"), ("AGPL-3.0", "Affero ", "3")]
 ]
 for _short, _long in {
     "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
@@ -52,10 +52,16 @@ for _short, _long in {
     )]
 
 # Licences whose texts lie in the folder ``licenses``. A sentence of several counts for the first of them.
-WHOLE_TEXTS = [
-    "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-NC-4.0", "CC0-1.0",
-    "GPL-2.0", "GPL-3.0", "AGPL-3.0", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-2.0",
+WHOLE_TEXTS = ["Apache-2.0", "BSD-2-Clause", "CC-BY-SA-4.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-2.0"]
+# Licences that have most sentences of another one, and what tells them from it.
+VARIANTS = [
+    ("BSD-3-Clause", "BSD-2-Clause", "Neither the name of the University nor the names of its contributors may be used to endorse or promote "
+                                     "products derived from this software without specific prior written permission"),
+    ("AGPL-3.0", "GPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("CC-BY-4.0", "CC-BY-SA-4.0", "Creative Commons Attribution 4.0 International Public License"),
+    ("CC-BY-NC-4.0", "CC-BY-SA-4.0", "Creative Commons Attribution-NonCommercial 4.0 International Public License"),
 ]
+TEMPLATES += [(name, telling) for name, _, telling in VARIANTS]
 FEWEST_PAIRS = 8  # shorter sentences of licence texts, such as headings, are found in other texts too
 
 END = "\x01"  # of a sentence in a normalised text
@@ -78,9 +84,11 @@ def bigrams(normal: Column) -> Column:
 
 
 def whole_texts() -> list[tuple[str, str]]:
-    """Licence names and sentences of the licence texts."""
+    """Licence names and sentences of the licence texts; variants share those of the text that they are made from."""
     folder = Path(__file__).with_name("licenses")
-    return [(name, line) for name in WHOLE_TEXTS for line in (folder / f"{name}.txt").read_text("utf-8").splitlines()]
+    texts = {name: (folder / f"{name}.txt").read_text("utf-8").splitlines() for name in WHOLE_TEXTS}
+    texts |= {name: texts[base] for name, base, _ in VARIANTS}
+    return [(name, line) for name, lines in texts.items() for line in lines]
 
 
 def _template_sets(spark: SparkSession, templates: list[tuple[str, str]], texts: list[tuple[str, str]]) -> list[dict]:
@@ -120,7 +128,7 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
     ``notices`` lists, in reading order, each sentence or line whose best template reaches the Dice
     coefficient ``least``: ``{dice, license, notice}``, the notice being the normalised sentence. One that
     runs over several lines is left out if a line of it names the same licence. ``license`` and ``dice``
-    are those of the best notice; of equal ones, sentences that no other licence has come first, then the
+    are those of the best notice: sentences that no other licence has come first, then the most alike, then the
     last name. They are null without a notice, as for null and empty texts. ``templates`` are pairs of a
     licence name and a notice, by default ``TEMPLATES`` and the sentences of the licence texts.
     """
@@ -166,7 +174,7 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
     ))
     read = docs.select("doc_id", normalise(F.col("text").cast("string")).alias("normal"))
     listed_notices = F.when(tells(bigrams(F.col("normal"))), F.flatten(joined)).otherwise(F.array())
-    top = F.array_max("all")
+    top = F.array_max(F.transform("all", lambda x: F.struct(x["own"].alias("own"), x["dice"].alias("dice"), x["license"].alias("license"))))
     return read.select("doc_id", listed_notices.alias("all")).select(
         "doc_id", top["license"].alias("license"), top["dice"].alias("dice"),
         F.transform("all", lambda x: F.struct(x["dice"].alias("dice"), x["license"].alias("license"), x["notice"].alias("notice"))).alias("notices"),

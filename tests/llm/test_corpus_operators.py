@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from importlib import metadata
 
 import numpy as np
 import pytest
@@ -217,12 +218,23 @@ def test_whole_licences_headers_and_long_notices(spark):
     whole = {}
     for name, line in license_scan.whole_texts():
         whole.setdefault(name, []).append(line)
-    cases += [(name, "\n\n".join(lines)) for name, lines in whole.items()]
+    telling = {name: sentence for name, _, sentence in license_scan.VARIANTS}
+    cases += [(name, "\n\n".join([*lines, telling.get(name, "")])) for name, lines in whole.items()]
     frame = spark.createDataFrame([(i, f"{prose(i, 30)}.\n\n{text}\n\n{prose(i + 99, 30)}") for i, (_, text) in enumerate(cases)], "doc_id long, text string")
     got = {r["doc_id"]: r["license"] for r in license_scan.scan_licenses(frame).collect()}
     assert [got[i] for i in range(len(cases))] == [name for name, _ in cases]
 
 
+def test_installed_three_clause_licences_are_named(spark):
+    """Licence files of installed packages, whose owners' names differ from the template's."""
+    files = [f for name in ("psutil", "protobuf", "pyahocorasick") for f in (metadata.files(name) or ()) if "LICENSE" in f.name]
+    texts = [text for f in files if "Neither the name of" in " ".join((text := f.locate().read_text("utf-8")).split())]
+    if not texts:
+        pytest.skip("no package with this licence is installed")
+    got = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["license"] for r in got.collect()} == {"BSD-3-Clause"}
+
+
 def test_context_limits(spark, empty):
     lengths = [0, 3, 3, 10, 2000, 5000]
     histogram = spark.createDataFrame([(n, lengths.count(n)) for n in set(lengths)], "length long, documents long")

@@ -11,18 +11,20 @@ from __future__ import annotations
 
 import os
 import struct
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.common import numbered, partitions, table
 
 CAPACITY = 2048
-STEP = 16  # lengths are planned in steps of so many tokens
+KINDS = 128  # the plan tells so many lengths apart
+TOLERANCE = 0.005  # the plan may need so large a share of sequences more than the linear program's best
 END = 1  # the id after each document
 CACHED_WORDS = 400_000
 
@@ -55,8 +57,11 @@ class WordEncoder:
 
     def _split(self, word: str) -> tuple[str, str]:
         letters = word.rstrip(ENDINGS)
-        if letters.isalpha():
-            return letters.lower() if letters.isascii() else letters, word[len(letters) :]
+        if letters.isascii() and letters.isalpha():
+            return letters.lower(), word[len(letters) :]
+        # Some letters become a letter and a mark when the tokenizer normalises them, and marks join the signs.
+        if unicodedata.normalize("NFC", letters).lower().isalpha():
+            return letters, word[len(letters) :]
         return word, ""
 
     def ids(self, text: str) -> bytes:
@@ -107,30 +112,40 @@ def pieces(docs: DataFrame, definition: str, capacity: int = CAPACITY) -> DataFr
     return read.mapInArrow(cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
 
 
-def best_pattern(prices: np.ndarray) -> tuple[float, np.ndarray]:
-    """The most valuable filling of a sequence: an unbounded knapsack; ``prices[i]`` is for i + 1 steps."""
-    room = len(prices)
-    value, last = np.zeros(room + 1), np.full(room + 1, -1)  # -1: leave one step empty
-    for size in range(1, room + 1):
-        worth = prices[:size] + value[size - 1 :: -1][:size]
-        best = int(worth.argmax())
-        value[size] = value[size - 1]
-        if worth[best] > value[size]:
-            value[size], last[size] = worth[best], best
-    pattern, left = np.zeros(room, int), room
-    while left:
-        if last[left] < 0:
-            left -= 1
-        else:
-            pattern[last[left]] += 1
-            left -= last[left] + 1
+def planned_lengths(counts: np.ndarray, kinds: int = KINDS) -> np.ndarray:
+    """The length that pieces of each length take in the plan: the next of at most ``kinds`` that are told apart.
+
+    ``counts[i]`` pieces have i + 1 tokens. Few lengths stay as they are; of many, those are chosen that lie at equal steps
+    of the summed square roots of the counts, which rounds up least in all.
+    """
+    present = np.flatnonzero(counts)
+    if len(present) > kinds:
+        reached = np.sqrt(counts[present]).cumsum()
+        present = present[np.unique(np.searchsorted(reached, reached[-1] * np.arange(1, kinds + 1) / kinds).clip(max=len(present) - 1))]
+    return present[np.searchsorted(present, np.arange(present[-1] + 1))] + 1
+
+
+def best_pattern(lengths: np.ndarray, prices: np.ndarray, room: int) -> tuple[float, np.ndarray]:
+    """The most valuable filling of a sequence with pieces of the given lengths: an unbounded knapsack."""
+    value = np.zeros(room + 1)
+    for length, price in zip(lengths, prices, strict=True):
+        rows = -(-(room + 1) // length)
+        paid = price * np.arange(rows)[:, None]
+        table = np.append(value, np.zeros(rows * length - room - 1)).reshape(rows, length) - paid
+        value = (np.maximum.accumulate(table) + paid).ravel()[: room + 1]
+    pattern, left = np.zeros(len(lengths), int), room
+    while value[left] > 1e-12:
+        worth = np.where(lengths <= left, prices + value[left - lengths], -1)
+        best = worth.argmax()
+        pattern[best] += 1
+        left -= lengths[best]
     return value[room], pattern
 
 
 def cutting_stock(demand: np.ndarray, rounds: int = 3000) -> list[tuple[int, np.ndarray]]:
     """How often to use which pattern so that all demand is met: pairs of a count and a pattern.
 
-    ``demand[i]`` pieces take i + 1 of ``len(demand)`` steps. Column generation with the revised
+    ``demand[i]`` pieces take i + 1 of a sequence's ``len(demand)`` tokens. Column generation with the revised
     simplex method; counts are rounded down and the few pieces left over are packed first-fit, the
     longest first. Stopping after ``rounds`` patterns leaves a valid, slightly looser plan.
     """
@@ -143,12 +158,10 @@ def cutting_stock(demand: np.ndarray, rounds: int = 3000) -> list[tuple[int, np.
     inverse = np.diag(1 / basis.diagonal())
     amounts = inverse @ need
     for k in range(rounds):
-        prices = np.full(room, -1.0)
-        prices[kinds] = inverse.sum(axis=0)
-        value, pattern = best_pattern(prices)
-        if value <= 1 + 1e-7:
+        value, pattern = best_pattern(kinds + 1, inverse.sum(axis=0), room)
+        if value <= 1 + TOLERANCE:  # no plan can be better than this one divided by that value
             break
-        column = pattern[kinds].astype(float)
+        column = pattern.astype(float)
         change = inverse @ column
         steps = np.where(change > 1e-9, amounts / np.where(change > 1e-9, change, 1), np.inf)
         out = int(steps.argmin())
@@ -190,7 +203,7 @@ def first_fit(left: np.ndarray) -> list[tuple[int, np.ndarray]]:
 def slots(plan: list[tuple[int, np.ndarray]]) -> list[tuple[int, int, int, int, int, int]]:
     """Which ranks of which length go where.
 
-    Rows of the length in steps, its first and last rank, the first of the pattern's sequences, their
+    Rows of the planned length, its first and last rank, the first of the pattern's sequences, their
     number, and the first slot: ranks go to one slot of all sequences, then to the next slot.
     """
     rows, ranks, sequence = [], {}, 0
@@ -211,18 +224,22 @@ def pack(docs: DataFrame, definition: str, capacity: int = CAPACITY) -> DataFram
     Every id of every document lies in exactly one piece. Pieces fill a sequence from offset 0 without
     gaps, never beyond ``capacity``. Equal rows are separate documents. An empty table gives no row.
     """
-    spark, steps = docs.sparkSession, capacity // STEP
-    cut = pieces(docs, definition, capacity).withColumn("steps", F.ceil(F.col("length") / STEP).cast("int")).checkpoint()
-    demand = np.zeros(steps, np.int64)
-    for row in cut.groupBy("steps").count().collect():  # one row per step at most
-        demand[row["steps"] - 1] = row["count"]
+    spark = docs.sparkSession
+    cut = pieces(docs, definition, capacity).checkpoint()
+    counts = np.zeros(capacity, np.int64)
+    for row in cut.groupBy("length").count().collect():  # one row per length at most
+        counts[row["length"] - 1] = row["count"]
+    if not counts.any():
+        return cut.select("*", F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    planned = planned_lengths(counts)
+    demand = np.bincount(planned - 1, counts[: len(planned)], capacity).astype(np.int64)
+    cut = cut.withColumn("_planned", F.get(F.lit(planned.tolist()), F.col("length").cast("int") - 1))
     places = spark.createDataFrame(
-        slots(cutting_stock(demand)), "steps int, first long, last long, sequence long, sequences long, slot int"
+        slots(cutting_stock(demand)), "planned int, first long, last long, sequence long, sequences long, slot int"
     )
-    ranked = numbered(cut, ["steps"], ["doc_id", "start", "ids_crc32"], "rank", 4 * partitions(spark))
+    ranked = numbered(cut, ["_planned"], ["doc_id", "start", "ids_crc32"], "rank", 4 * partitions(spark))
     # A few rows for each pattern, whose number the sequence length bounds.
-    near = F.broadcast(places.withColumnRenamed("steps", "planned"))
-    placed = ranked.join(near, (F.col("steps") == F.col("planned")) & F.col("rank").between(F.col("first"), F.col("last")))
+    placed = ranked.join(F.broadcast(places), (F.col("_planned") == F.col("planned")) & F.col("rank").between(F.col("first"), F.col("last")))
     turn = F.col("rank") - F.col("first")
     seated = placed.withColumn("sequence_id", F.col("sequence") + turn % F.col("sequences")).withColumn(
         "seat", F.col("slot") + F.floor(turn / F.col("sequences"))

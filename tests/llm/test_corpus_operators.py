@@ -117,6 +117,28 @@ def test_packing_places_every_id_once(docs, rows, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_packed_ids_are_the_tokenizers_and_short_texts_leave_little_empty(spark):
+    """Texts made up for the test: letters that normalisation turns into a letter and a mark, before signs; many of one short length."""
+    import os
+    import struct
+    import zlib
+
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        tokenizer = Tokenizer.from_str(file.read())
+    odd = ["İ.", "DİYARBAKIRİ, İ!", "\u0958. \ufb1d;", "ΑΣ. Straße! é, e\u0301.", "one,two;three 12.5% <|endoftext|>.", prose(5, 3000)]
+    texts = odd + [" ".join(["the"] * 16)] * 3000
+    got = packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path).collect()
+    ids = [tokenizer.encode(t, add_special_tokens=False).ids + [1] for t in texts]
+    for r in got:
+        piece = ids[r["doc_id"]][r["start"] : r["start"] + r["length"]]
+        assert (len(piece), zlib.crc32(struct.pack(f"<{len(piece)}I", *piece))) == (r["length"], r["ids_crc32"])
+    room = packing.CAPACITY * len({r["sequence_id"] for r in got})
+    assert sum(r["length"] for r in got) == sum(map(len, ids)) > 0.95 * room
+
+
 def test_cutting_stock_meets_the_demand_with_little_waste():
     demand = np.random.default_rng(1).integers(0, 200, 64)
     plan = packing.cutting_stock(demand)

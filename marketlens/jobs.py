@@ -29,8 +29,9 @@ from marketlens.operators import batch as batch_ops
 from marketlens.operators import catalog as cat
 from marketlens.operators import enrich as en
 from marketlens.operators import listings as li
+from marketlens.operators import similar
 from marketlens.operators.enrich import DEFAULT_PARAMS
-from marketlens.plans import load, offers, price_moves, reports, search_ranks, units
+from marketlens.plans import load, misread_prices as misread, offers, price_moves, product_names, reports, search_ranks, units
 from marketlens.plans import span_report as span_reports
 from marketlens.plans.rollback import rollback_load as undo_loads
 from marketlens.plans.store import SharedWarehouses, Warehouse, input_fingerprint
@@ -218,6 +219,22 @@ def enrich_listings(spark, sf_dir):
     )
 
 
+def estimate_from_similar(spark, sf_dir):
+    t = _tables(spark, sf_dir)
+    listings = _warehouse(spark, "similar").stage(li.clean_listings(t), "listings")
+    return similar.enrich_from_similar(listings, t.shop_pool, SEED).select(
+        "crawl_date", "seq", "sold_count", "review_count", "review_score", "original_price", "discount_rate",
+        "shop_name", "shop_location", "shipping_fee_est", "stock_status", "rating_count_1s", "rating_count_5s",
+        "est_monthly_revenue", "imputed_fields",
+    )
+
+
+def estimate_misses(spark, sf_dir):
+    t = _tables(spark, sf_dir)
+    hidden = _warehouse(spark, "misses").stage(similar.hide_observed(li.clean_listings(t)), "hidden")
+    return similar.estimate_misses(hidden, t.shop_pool, SEED)
+
+
 def _step(spark, sf_dir, step, cols):
     t = _tables(spark, sf_dir)
     out = en.enrich_until(li.clean_listings(t), t.shop_pool, SEED, last_step=step)
@@ -521,6 +538,24 @@ def search_rank_moves(spark, sf_dir):
     return search_ranks.search_rank_moves(_warehouse(spark, "search-ranks").stage(places, "places"))
 
 
+def renamed_products(spark, sf_dir, k: int = 2):
+    return product_names.renamed_products(_stored_history(spark, sf_dir), k)
+
+
+def restore_cut_names(spark, sf_dir):
+    t = _tables(spark, sf_dir)
+    cards = html_cards.complete_cards(li.html_cards(t.crawl_plan, t.listing_pages))
+    listed = _api_fields(t).select(F.lit(API_SOURCE).alias("source"), "name_raw").union(cards.select(F.lit(HTML_SOURCE), "name_raw"))
+    return product_names.restore_cut_names(listed)
+
+
+def misread_prices(spark, sf_dir, factor: int = 10):
+    """Writes the misread listings as a table, so that reports can leave them out, and returns it."""
+    wh = _warehouse(spark, "misread-prices")
+    listings = wh.stage(_plain_listings(spark, sf_dir).select("crawl_date", "seq", "name", "source", "price"), "listings")
+    return wh.stage(misread.misread_prices(listings, factor), "misread_prices")
+
+
 def price_drop_alerts(spark, sf_dir):
     return reports.price_drop_alerts(_tables(spark, sf_dir).price_archive, 10.0)
 

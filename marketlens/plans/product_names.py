@@ -26,10 +26,9 @@ def restore_cut_names(listings: DataFrame) -> DataFrame:
     names = listings.select("source", clean_name(F.col("name_raw")).alias("name"), F.col("name_raw").rlike(CUT_END).alias("cut"))
     known = names.filter("name is not null").groupBy("source", "name").agg(F.bool_and("cut").alias("cut"), F.count(F.lit(1)).alias("listings")).checkpoint()
     stems = known.filter("cut").withColumn("stem", F.regexp_replace("name", STEM_END, "")).filter("stem <> ''")
-    # One row: the lengths that occur, which the longest name bounds.
-    lengths = stems.agg(F.collect_set(F.length("stem")).alias("lengths"))
-    full = known.filter("not cut").join(F.broadcast(lengths))
-    begun = full.select("source", "name", F.explode(F.filter("lengths", lambda n: n <= F.length("name"))).alias("n"))
+    # The lengths that occur are no more than the longest name has characters.
+    lengths = F.lit([row["n"] for row in stems.select(F.length("stem").alias("n")).distinct().collect()] or [0])
+    begun = known.filter("not cut").select("source", "name", F.explode(F.filter(lengths, lambda n: n <= F.length("name"))).alias("n"))
     found = begun.groupBy("source", F.left("name", "n").alias("stem")).agg(F.count(F.lit(1)).alias("candidates"), F.min("name").alias("only"))
     return stems.join(found, ["source", "stem"], "left").select(
         "source", "name", F.when(F.col("candidates") == 1, F.col("only")).alias("full_name"),

@@ -3,8 +3,8 @@
 A signature holds, for each of 64 hash functions, the least hash of a text's word shingles; two texts
 agree in a coordinate as often as their shingle sets overlap. Documents are posted under their
 coordinates' values. Values that nobody shares are skipped, and of the shared ones only the rarest few
-are posted: a pair with enough matches must meet under one of them (prefix filter). Pairs that meet
-are confirmed on the full shingle sets.
+are posted: a pair with enough matches must meet under one of them (prefix filter). The collisions of
+pairs that meet are counted over all coordinates; those with enough are confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -79,6 +79,14 @@ def postings(signed: DataFrame, matches: int) -> DataFrame:
     return rare_first.filter(F.size("marks") >= matches).select("id", F.explode(prefix).alias("m")).select("id", "m.mark")
 
 
+def colliding(pairs: DataFrame, signed: DataFrame, matches: int) -> DataFrame:
+    """The ``pairs`` ``a`` - ``b`` whose signatures are equal in at least ``matches`` coordinates."""
+    one, other = (signed.select(F.col("doc_id").alias(x), F.col("marks").alias(f"{x}_marks")) for x in "ab")
+    # Marks are tagged with their coordinate, so only equal coordinates intersect.
+    collisions = F.size(F.array_intersect("a_marks", "b_marks"))
+    return pairs.join(one, "a").join(other, "b").filter(collisions >= matches).select("a", "b")
+
+
 def _blocks(percent: int):
     def compare(_: tuple, group: pa.Table) -> pa.Table:
         """Links between the documents of a block whose sets overlap enough, as a spanning tree."""
@@ -109,7 +117,8 @@ def links(docs: DataFrame, signed: DataFrame, percent: int = 85) -> DataFrame:
     Each posting list first tries one document against all others. Only lists that then still hold
     documents apart are compared in full, in blocks, where links inside a block are told by a tree.
     """
-    posted = postings(signed, least_matches(percent)).checkpoint()
+    matches = least_matches(percent)
+    posted = postings(signed, matches).checkpoint()
     found = posted.select("id").distinct()
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string")).join(found, "id", "left_semi")
     sets = texts.mapInArrow(_sets, "id long, shingles array<long>").checkpoint()
@@ -118,6 +127,7 @@ def links(docs: DataFrame, signed: DataFrame, percent: int = 85) -> DataFrame:
     turn = F.xxhash64("mark")
     heads = posted.groupBy("mark").agg(F.min(F.col("id").bitwiseXOR(turn)).alias("x")).select("mark", F.col("x").bitwiseXOR(turn).alias("head"))
     pairs = posted.join(heads, "mark").filter("id <> head").select(F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b")).distinct()
+    pairs = colliding(pairs, signed, matches)
     one, other = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"{x}_set")) for x in "ab")
     common = F.size(F.array_intersect("a_set", "b_set"))
     enough = 100 * common >= percent * (F.size("a_set") + F.size("b_set") - common)

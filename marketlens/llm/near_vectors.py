@@ -1,9 +1,9 @@
 """Finds near copies among embeddings by an epsilon grid order join.
 
 Vectors are sorted by the grid cells of their leading principal dimensions, a cell being as wide as
-two linked unit vectors can lie apart. The sorted sequence is cut into blocks. Two blocks are only
-compared if the boxes around them come close enough, first along the leading dimension, then in all
-of the leading ones; far blocks are skipped without a look at their vectors.
+two linked unit vectors can lie apart. The sorted sequence is cut into blocks, and the blocks into ever
+longer intervals. The join begins with the whole sequence against itself and goes on with the parts of
+those intervals whose surrounding boxes come close enough; distant ones are skipped with all they hold.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,8 @@ from marketlens.llm.links import components, spanning_links
 LEADING = 8  # principal dimensions that boxes are told in
 GRID = 3  # of these, the ones that the order follows
 BLOCK = 1000
+SPLIT = 3  # bits of a block's number that tell the parts of an interval: eight parts
+PART = 32  # bits of a block's number below those of its partition
 FITTED = 4096  # vectors that the principal dimensions are fitted on; they affect speed only
 
 
@@ -61,17 +64,47 @@ def _project(axes: dict[int, np.ndarray], width: float):
     return cells
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Numbers the blocks of a sorted partition: by its first id, each of one label and vector size."""
-    block, key, filled = None, None, 0
-    for batch in batches:
-        blocks = []
-        for first, label, vector in zip(*(batch.column(n).to_pylist() for n in ("first", "label", "vector")), strict=True):
-            if key != (label, len(vector)) or filled == BLOCK:
-                block, key, filled = first, (label, len(vector)), 0
-            filled += 1
-            blocks.append(block)
-        yield batch.append_column("block", pa.array(blocks, pa.int64()))
+def _cut(most: int):
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Numbers the blocks of a sorted partition along the whole sequence, each of one label and vector size."""
+        block, key, filled = (TaskContext.get().partitionId() << PART) - 1, None, 0
+        for batch in batches:
+            blocks = []
+            for label, vector in zip(*(batch.column(n).to_pylist() for n in ("label", "vector")), strict=True):
+                if key != (label, len(vector)) or filled == most:
+                    block, key, filled = block + 1, (label, len(vector)), 0
+                filled += 1
+                blocks.append(block)
+            yield batch.append_column("block", pa.array(blocks, pa.int64()))
+
+    return cut
+
+
+def near_blocks(blocks: DataFrame, width: float) -> DataFrame:
+    """``one`` and ``other``: the blocks, of one label and vector size, whose boxes are at most ``width`` apart.
+
+    A pair of intervals that is close enough gives way to the pairs of their parts, down to single blocks.
+    """
+    sides = [F.min(F.col("near")[i]).alias(f"lo{i}") for i in range(LEADING)] + [F.max(F.col("near")[i]).alias(f"hi{i}") for i in range(LEADING)]
+    boxes = blocks.groupBy("label", F.length("vector").alias("bytes"), "block").agg(*sides).checkpoint()
+    longest, last = boxes.agg(F.max(F.col("block") % 2**PART), F.max(F.shiftright("block", PART))).first()
+    shifts = [*range(0, max(1, (longest or 0).bit_length()), SPLIT), *range(PART, PART + (last or 0).bit_length(), SPLIT)]
+
+    gap = sum((F.pow(F.greatest(F.lit(0.0), F.col(f"x.lo{i}") - F.col(f"y.hi{i}"), F.col(f"y.lo{i}") - F.col(f"x.hi{i}")), 2) for i in range(LEADING)), F.lit(0.0))
+    kind, above = ["label", "bytes"], 63  # the whole sequence
+    pairs = boxes.select(*kind, F.lit(0).cast("long").alias("one"), F.lit(0).cast("long").alias("other")).distinct()
+    for shift in reversed(shifts):
+        around = [F.min(f"lo{i}").alias(f"lo{i}") for i in range(LEADING)] + [F.max(f"hi{i}").alias(f"hi{i}") for i in range(LEADING)]
+        parts = boxes.groupBy(*kind, F.shiftright("block", shift).alias("part")).agg(*around)
+        parts = parts.withColumn("whole", F.shiftright("part", above - shift))
+        left, right = (parts.withColumnRenamed("whole", side).alias(name) for side, name in (("one", "x"), ("other", "y")))
+        pairs = (
+            pairs.join(left, [*kind, "one"]).join(right, [*kind, "other"])
+            .filter((F.col("x.part") <= F.col("y.part")) & (gap <= width * width))
+            .select(*kind, F.col("x.part").alias("one"), F.col("y.part").alias("other")).checkpoint()
+        )
+        above = shift
+    return pairs.select("one", "other")
 
 
 def _compare(least: float):
@@ -90,12 +123,13 @@ def _compare(least: float):
     return links
 
 
-def near_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
+def near_vectors(vectors: DataFrame, least: float = 0.98, block: int = BLOCK) -> DataFrame:
     """Links vectors of equal labels whose cosine is ``least`` or more, and groups them by links.
 
     Returns per row ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the smallest
     id reachable, itself included) and ``kept`` (whether that is itself). Rows without a label, and null,
     empty, zero or non-finite vectors link with nothing; vectors of different sizes don't link.
+    ``block`` vectors are compared with as many others in one task.
     """
     width = float(np.sqrt(2 - 2 * least)) + 1e-9
     read = vectors.select(F.col("vec_id").cast("long"), F.col("label").cast("string"), F.col("embedding").cast("array<double>"))
@@ -113,18 +147,9 @@ def near_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     schema = "label string, vector binary, first long, copies long, " + ", ".join(f"{c} int" for c in cells) + ", near array<double>"
     order = ["label", F.length("vector"), *cells, "first"]
     placed = classes.mapInArrow(_project(leading, width), schema).repartitionByRange(*order).sortWithinPartitions(*order)
-    blocks = placed.mapInArrow(_cut, schema + ", block long").checkpoint()
+    blocks = placed.mapInArrow(_cut(block), schema + ", block long").checkpoint()
 
-    sides = [F.min(F.col("near")[i]).alias(f"lo{i}") for i in range(LEADING)] + [F.max(F.col("near")[i]).alias(f"hi{i}") for i in range(LEADING)]
-    boxes = blocks.groupBy("label", F.length("vector").alias("bytes"), "block").agg(F.min("c0").alias("from"), F.max("c0").alias("to"), *sides)
-    # A box meets others in the strips of the leading dimension that it covers, or next to them.
-    here = boxes.withColumn("strip", F.explode(F.sequence("from", "to"))).alias("x")
-    there = boxes.withColumn("strip", F.explode(F.sequence(F.col("from") - 1, F.col("to") + 1))).alias("y")
-    gap = sum((F.pow(F.greatest(F.lit(0.0), F.col(f"x.lo{i}") - F.col(f"y.hi{i}"), F.col(f"y.lo{i}") - F.col(f"x.hi{i}")), 2) for i in range(LEADING)), F.lit(0.0))
-    same = (F.col("x.label") == F.col("y.label")) & (F.col("x.bytes") == F.col("y.bytes")) & (F.col("x.strip") == F.col("y.strip"))
-    pairs = here.join(there, same & (gap <= width * width)).select(
-        F.least("x.block", "y.block").alias("one"), F.greatest("x.block", "y.block").alias("other")
-    ).distinct().checkpoint()
+    pairs = near_blocks(blocks, width)
     members = pairs.select("one", "other", F.explode(F.array_distinct(F.array("one", "other"))).alias("block"))
     found = (
         members.join(blocks.select("block", "first", "copies", "vector"), "block")

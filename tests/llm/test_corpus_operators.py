@@ -97,6 +97,56 @@ def test_vectors_equal_brute_force(spark):
     assert got == {i: (int(linked[i].sum()), int(place[i])) for i in range(len(rows))} | {o[0]: (0, o[0]) for o in odd}
 
 
+def test_intervals_of_blocks_lose_no_link(spark):
+    """Many small blocks over several partitions, so that the join descends through intervals and skips some."""
+    draw = np.random.default_rng(8)
+    centres = draw.standard_normal((150, 12))
+    vectors = np.repeat(centres, 8, axis=0) + 0.1 * draw.standard_normal((1200, 12))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    label = np.where(np.arange(1200) % 4 == 0, "b", "a")
+    linked = (unit @ unit.T >= 0.98) & (label[:, None] == label[None, :])
+    np.fill_diagonal(linked, False)
+    place = np.arange(1200)
+    for _ in range(20):
+        place = np.minimum(place, np.where(linked, place, 10**6).min(axis=1))
+    rows = [(i, str(label[i]), v.tolist()) for i, v in enumerate(vectors)]
+    frame = spark.createDataFrame(rows, "vec_id long, label string, embedding array<double>")
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors.near_vectors(frame, block=5).collect()}
+    assert got == {i: (int(linked[i].sum()), int(place[i])) for i in range(1200)} and linked.any()
+
+
+def test_distant_blocks_are_skipped(spark):
+    near = [[x] + [0.0] * (near_vectors.LEADING - 1) for x in (0.0, 0.1, 0.25, 0.9, 0.95)]
+    blocks = [("a", b"12345678", x, n + (n // 3 << near_vectors.PART)) for n, x in enumerate(near)] + [("b", b"12345678", near[0], 9)]
+    frame = spark.createDataFrame(blocks, "label string, vector binary, near array<double>, block long")
+    got = {(r["one"], r["other"]) for r in near_vectors.near_blocks(frame, 0.2).collect()}
+    number = [b[3] for b in blocks]
+    close = [(0, 0), (0, 1), (1, 1), (1, 2), (2, 2), (3, 3), (3, 4), (4, 4), (5, 5)]
+    assert got == {(number[i], number[j]) for i, j in close}
+
+
+def test_only_pairs_with_enough_collisions_stay(spark):
+    signed = spark.createDataFrame([(1, [1, 2, 3, 4]), (2, [1, 2, 3, 9]), (3, [1, 2, 8, 9])], "doc_id long, marks array<long>")
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (2, 3)], "a long, b long")
+    assert {tuple(r) for r in near_duplicates.colliding(pairs, signed, 3).collect()} == {(1, 2), (2, 3)}
+
+
+def test_long_posting_lists_are_compared_in_blocks(spark, monkeypatch):
+    """Chains of texts that each differ a little from the one before, in blocks of four documents."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    words = [f"w{n}" for n in range(400)]
+    rows = [(10 * chain + step, " ".join([f"c{chain}"] * 3 + words[step * 8 : step * 8 + 200])) for chain in range(3) for step in range(9)]
+    sets = [shingles(text) for _, text in rows]
+    place = {doc: doc for doc, _ in rows}
+    for _ in rows:
+        for (a, _), x in zip(rows, sets, strict=True):
+            for (b, _), y in zip(rows, sets, strict=True):
+                if 100 * len(x & y) >= 85 * len(x | y):
+                    place[a] = min(place[a], place[b])
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == place and len(set(place.values())) < len(rows)
+
+
 def test_packing_places_every_id_once(docs, rows, empty):
     import os
 

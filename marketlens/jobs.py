@@ -33,6 +33,7 @@ from marketlens.operators import similar
 from marketlens.operators.enrich import DEFAULT_PARAMS
 from marketlens.plans import load, misread_prices as misread, offers, price_moves, product_names, reports, search_ranks, units
 from marketlens.plans import span_report as span_reports
+from marketlens.plans import unified_history as unified
 from marketlens.plans.rollback import rollback_load as undo_loads
 from marketlens.plans.store import SharedWarehouses, Warehouse, input_fingerprint
 from marketlens.plans.tables import ensure_tables as ensure_tables_at
@@ -549,6 +550,16 @@ def restore_cut_names(spark, sf_dir):
     return product_names.restore_cut_names(listed)
 
 
+def unify_history(spark, sf_dir, k: int = 2):
+    """Writes which name belongs to which product, and the unified history by crawl date; returns the history."""
+    t = _tables(spark, sf_dir)
+    wh = _warehouse(spark, "unified-history")
+    batch = batch_ops.collapse_duplicates(load.batch_rows(t, SEED, impute=False))
+    days = wh.stage(unified.observed_days(batch, t.price_archive), "observed_days")
+    products = unified.product_names(days, renamed_products(spark, sf_dir, k), restore_cut_names(spark, sf_dir))
+    return wh.stage(unified.unify_history(days, wh.stage(products, "product_names")), "unified_history", "crawl_date")
+
+
 def misread_prices(spark, sf_dir, factor: int = 10):
     """Writes the misread listings as a table, so that reports can leave them out, and returns it."""
     wh = _warehouse(spark, "misread-prices")

@@ -1,36 +1,8 @@
-"""Connected components of links between rows, and spanning trees of links found inside a task."""
+"""Spanning trees of links found inside a task."""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-
-def components(links: DataFrame) -> DataFrame:
-    """``id`` and ``component``, the smallest id reachable, of every id in the links ``a`` - ``b``.
-
-    In each round every id moves to its smallest neighbour, or to where that one moves, and links are
-    drawn anew between the places reached. At least half of what is still linked disappears in a round.
-    Counts and minima combine before they are shuffled, so an id may have any number of links.
-    """
-    left = links.select("a", "b").filter("a <> b").distinct().checkpoint()
-    places = left.select(F.col("a").alias("id")).union(left.select("b")).distinct().withColumn("component", F.col("id"))
-    while not left.isEmpty():
-        both = left.union(left.select("b", "a"))
-        moves = both.groupBy("a").agg(F.least("a", F.min("b")).alias("to"))
-        further = moves.select(F.col("a").alias("to"), F.col("to").alias("beyond"))
-        moves = moves.join(further, "to").select("a", F.col("beyond").alias("to")).checkpoint()
-        here, there = (moves.select(F.col("a").alias(x), F.col("to").alias(f"{x}_to")) for x in "ab")
-        places = (
-            places.join(moves, F.col("component") == F.col("a"), "left")
-            .select("id", F.coalesce("to", "component").alias("component")).checkpoint()
-        )
-        left = (
-            left.join(here, "a").join(there, "b").select(F.col("a_to").alias("a"), F.col("b_to").alias("b"))
-            .filter("a <> b").distinct().checkpoint()
-        )
-    return places
 
 
 def spanning_links(linked: np.ndarray) -> np.ndarray:

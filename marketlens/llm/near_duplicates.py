@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.common import table
-from marketlens.llm.links import components, spanning_links
+from marketlens.llm.links import spanning_links
+from marketlens.operators.components import components
 from marketlens.llm.shingles import mixed, shingle_set
 
 COORDINATES = 64

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.common import held_out
 
+JUDGED = 500  # rows that are judged and passed on at once, so that a task holds few copies of their texts
+
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
     """``text`` and ``y`` (0 or 1) of at most ``most`` labelled documents, chosen by a hash of their ids.
@@ -38,10 +40,13 @@ def rows_where(docs: DataFrame, wanted: Callable[[pa.Array], np.ndarray]) -> Dat
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(wanted(batch.column(1)))).select(["row"])
+            for at in range(0, len(batch), JUDGED):
+                part = batch.slice(at, JUDGED)
+                texts = part.column(0).field("text").cast(pa.string())
+                yield part.filter(pa.array(wanted(texts)))
 
-    rows = docs.select(F.struct("*").alias("row"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(choose, rows.select("row").schema).select("row.*")
+    rows = docs.select(F.struct("*").alias("row"))
+    return rows.mapInArrow(choose, rows.schema).select("row.*")
 
 
 def logistic(features: np.ndarray, y: np.ndarray, penalty: float = 1e-2) -> tuple[np.ndarray, float]:

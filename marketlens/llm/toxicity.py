@@ -65,9 +65,9 @@ class Distances:
 
     @classmethod
     def of(cls, toxic: bytes, ordinary: bytes) -> Distances:
-        """A worker process keeps one for each pair of dictionaries."""
+        """A worker process keeps only the last pair of dictionaries and its words."""
         if (key := hash((toxic, ordinary))) not in cls._made:
-            cls._made[key] = cls(toxic, ordinary)
+            cls._made = {key: cls(toxic, ordinary)}
         return cls._made[key]
 
     def _lengths(self, which: int, windows: list[bytes]) -> list[int]:

@@ -86,7 +86,8 @@ def renamed_products(names: DataFrame, k: int = 2) -> DataFrame:
     parts = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     plain = stored.select("source", "plain", "group", "id").distinct()
     forms = plain.repartition(parts, "id").mapInArrow(shorten, "form long, id long")
-    met = forms.join(forms.select("form", F.col("id").alias("other")), "form").filter("id < other").select("id", "other").distinct()
+    # Spark takes the forms for as small as their names and would broadcast them, so they are merged on both sides.
+    met = forms.join(forms.select("form", F.col("id").alias("other")).hint("merge"), "form").filter("id < other").select("id", "other").distinct()
     # Hashes only bring names together; what they are is compared here.
     first = plain.select("id", "source", F.col("plain").alias("a"), digits.alias("digits"))
     second = plain.select(F.col("id").alias("other"), F.col("source").alias("_source"), F.col("plain").alias("b"), digits.alias("_digits"))

@@ -54,3 +54,12 @@ def test_cut_names_find_their_only_full_name(spark):
         ("y", "Loa Ba…", None, 2, 1), ("y", "Tủ…", None, 0, 1),
     }
     assert restore_cut_names(spark.createDataFrame([], "source string, name_raw string")).count() == 0
+
+
+def test_shortened_names_are_never_broadcast(spark):
+    """Names are small, but a name of 60 characters has 1800 shortened forms."""
+    rows = [("x", f"Bàn phím cơ không dây cho văn phòng {c}") for c in "abc"]
+    found = renamed_products(spark.createDataFrame(rows, "source string, name string"))
+    joins = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Join [form" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+    assert found.count() == 3

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import functions as F
 
 from marketlens.sources.html_cards import DEFAULT_SELECTORS, PAGE_COLUMNS, PAGES_AT_ONCE, _scan_batches, has_card, scan_cards
@@ -70,10 +70,8 @@ def test_has_card(spark):
 def test_cards_of_many_pages_come_in_small_batches():
     """A batch of pages gives many times its rows in cards, which must not be held at once."""
     pages, day = 5 * PAGES_AT_ONCE + 1, dt.date(2025, 1, 4)
-    values = [[day] * pages, ["q"] * pages, [None] * pages, list(range(pages)), [None] * pages, [None, *[PAGE] * (pages - 1)]]
-    kinds = [pa.date32(), pa.string(), pa.int32(), pa.int32(), pa.timestamp("us"), pa.string()]
-    batch = pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(values, kinds)], list(PAGE_COLUMNS))
-    found = list(_scan_batches(DEFAULT_SELECTORS)(iter([batch])))
+    values = [[day] * pages, ["q"] * pages, [1] * pages, list(range(pages)), [dt.datetime(2025, 1, 4)] * pages, [None, *[PAGE] * (pages - 1)]]
+    found = list(_scan_batches(DEFAULT_SELECTORS)(iter([pd.DataFrame(dict(zip(PAGE_COLUMNS, values)))])))
     assert max(len(cards) for cards in found) <= 3 * PAGES_AT_ONCE
-    rows = [(r["page"], r["pos"], r["name_raw"]) for cards in found for r in cards.to_pylist()]
+    rows = [row for cards in found for row in zip(cards["page"], cards["pos"], cards["name_raw"])]
     assert rows == [(page, pos, name) for page in range(1, pages) for pos, name in enumerate(("Dell XPS 13", "Ốp & lưng", ""))]

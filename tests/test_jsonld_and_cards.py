@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.sources.html_cards import DEFAULT_SELECTORS, PAGE_COLUMNS, PAGES_AT_ONCE, _scan_batches, has_card, scan_cards
 from marketlens.sources.jsonld import jsonld_rating_expr
+from marketlens.sources.landed import records_of
 
 
 def _page(body, quote='"'):
@@ -75,3 +76,18 @@ def test_cards_of_many_pages_come_in_small_batches():
     assert max(len(cards) for cards in found) <= 3 * PAGES_AT_ONCE
     rows = [row for cards in found for row in zip(cards["page"], cards["pos"], cards["name_raw"])]
     assert rows == [(page, pos, name) for page in range(1, pages) for pos, name in enumerate(("Dell XPS 13", "Ốp & lưng", ""))]
+
+
+def test_records_of_chosen_landings_are_merged_not_broadcast(spark):
+    """Records of many pages don't fit the driver; landings may be stored twice and may lack their time of fetching."""
+    day, early, late = dt.date(2025, 1, 4), dt.datetime(2025, 1, 4, 1), dt.datetime(2025, 1, 4, 2)
+    key = "crawl_date date, query string, page int, fetched_at timestamp_ntz"
+    landings = spark.createDataFrame([(day, "q", 1, late), (day, "q", 2, None), (day, "q", 2, None), (day, "r", 1, early)], key)
+    rows = [(day, "q", 1, early, 0, "old"), (day, "q", 1, late, 0, "a"), (day, "q", 1, late, 1, "b"), (day, "q", 1, late, 0, "a")]
+    rows += [(day, "q", 2, None, 0, "c"), (day, "q", 2, early, 0, "old"), (day, "r", 2, early, 0, "other page"), (None, "q", 1, late, 0, "no day")]
+    found = records_of(spark.createDataFrame(rows, f"{key}, pos int, name string"), landings)
+    assert found.columns == ["crawl_date", "query", "page", "pos", "name"]
+    assert sorted(tuple(r)[1:] for r in found.collect()) == [("q", 1, 0, "a"), ("q", 1, 1, "b"), ("q", 2, 0, "c")]
+    small = spark.range(3).selectExpr("date_add(date'2025-01-04', int(id)) crawl_date", "string(id) query", "int(id) page", "int(id) pos", "'a' name")
+    small = small.withColumn("fetched_at", F.col("crawl_date").cast("timestamp_ntz"))
+    assert "BroadcastExchange" not in records_of(small, landings)._jdf.queryExecution().executedPlan().toString()

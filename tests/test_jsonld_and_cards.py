@@ -5,7 +5,7 @@ import datetime as dt
 import pandas as pd
 from pyspark.sql import functions as F
 
-from marketlens.sources.html_cards import DEFAULT_SELECTORS, PAGE_COLUMNS, PAGES_AT_ONCE, _scan_batches, has_card, scan_cards
+from marketlens.sources.html_cards import DEFAULT_SELECTORS, PAGE_COLUMNS, PAGES_AT_ONCE, _scan_batches, has_card, html_card_scan, scan_cards
 from marketlens.sources.jsonld import jsonld_rating_expr
 from marketlens.sources.landed import records_of
 
@@ -91,3 +91,13 @@ def test_records_of_chosen_landings_are_merged_not_broadcast(spark):
     small = spark.range(3).selectExpr("date_add(date'2025-01-04', int(id)) crawl_date", "string(id) query", "int(id) page", "int(id) pos", "'a' name")
     small = small.withColumn("fetched_at", F.col("crawl_date").cast("timestamp_ntz"))
     assert "BroadcastExchange" not in records_of(small, landings)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_pages_reach_the_scan_in_small_batches(spark):
+    """As text in Python a batch takes several times its size, in every task at once."""
+    values = ("date'2025-01-04' crawl_date", "'q' query", "1 query_rank", "int(id) page", "timestamp_ntz'2025-01-04 01:00:00' fetched_at", "repeat('x', 50000) html")
+    pages = spark.range(0, 400, 1, 1).selectExpr(*values)
+    assert html_card_scan(pages).count() == 0
+    sizes = pages.mapInPandas(lambda batches: (pd.DataFrame({"size": [int(b["html"].str.len().sum())]}) for b in batches), "size long")
+    found = [r["size"] for r in sizes.collect()]
+    assert sum(found) == 400 * 50_000 and max(found) < 5_000_000

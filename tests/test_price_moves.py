@@ -1,8 +1,10 @@
 """Price stretches, volatility, sale effects, matched offers, search ranks and later ratings on made-up rows."""
 
 import datetime as dt
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens.operators import catalog
 from marketlens.plans import offers, price_moves, search_ranks
@@ -52,6 +54,30 @@ def test_offers_match_by_shared_words(spark):
     assert got == {(names[0][1], names[4][1]): (1.0, 5, 7), ("a b c d", "A, b; c d e"): (0.8, None, 3)}
 
 
+def _named(spark, tiki, lazada):
+    rows = [(source, " ".join(words), 1, list(words)) for source, names in (("Tiki", tiki), ("Lazada", lazada)) for words in names]
+    return spark.createDataFrame(rows, "source string, name string, price int, words array<string>")
+
+
+@pytest.mark.parametrize("least", [0.5, 0.8])
+def test_offers_match_as_when_all_are_compared(spark, least):
+    draw = random.Random(1)
+    tiki, lazada = ({tuple(draw.sample("abcdefghijkl", draw.randint(1, 12))) for _ in range(80)} for _ in range(2))
+    want = {(" ".join(a), " ".join(b)) for a in tiki for b in lazada if len({*a} & {*b}) / len({*a} | {*b}) >= least}
+    got = [(r["tiki_name"], r["lazada_name"]) for r in offers.match_offers(_named(spark, tiki, lazada), least).collect()]
+    assert len(got) == len(want) > 50 and set(got) == want
+
+
+def test_a_model_name_alone_brings_no_offers_together(spark):
+    """All names but the last differ in one word of eight, which is too much; only the last is on both sides."""
+    alike = ("model", *"abcdefgh")
+    tiki, lazada = ([("model", f"{side}{i}", *"uvwxyz") for i in range(20)] + [alike] for side in "tl")
+    posted = offers.posted_names(_named(spark, tiki, lazada), 0.8).select("source", "name", "key", "other", F.size("words").alias("size"))
+    a, b = posted.filter("source = 'Tiki'").alias("a"), posted.filter("source = 'Lazada'").alias("b")
+    met = a.join(b, F.expr("a.key = b.key and a.size = b.other and a.other = b.size")).select("a.name", "b.name").distinct().collect()
+    assert [tuple(r) for r in met] == [(" ".join(alike),) * 2]
+
+
 def test_ranks_name_those_who_rose_entered_and_left(spark):
     listed = {1: ["x", "", "y", "x"], 3: ["y", "z"]}
     rows = [("S", "q", day(d), 1 + i // 2, i % 2, n) for d, names in listed.items() for i, n in enumerate(names)]

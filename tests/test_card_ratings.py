@@ -8,7 +8,7 @@ from marketlens import schemas
 from marketlens.sources.html_cards import complete_cards, html_card_scan
 from marketlens.sources.jsonld import first_success_ratings
 from marketlens.sources.landed import LandedTables
-from marketlens.streaming.card_ratings import run_card_ratings
+from marketlens.streaming.card_ratings import PARTS, run_card_ratings
 
 D1 = dt.date(2025, 3, 1)
 
@@ -49,3 +49,16 @@ def test_a_date_closes_while_later_pages_arrive(spark, work_dir):
     assert land(later, 1, ["a"], [("a", 404)]) == {
         (D1, "/a"): (False, True), (D1, "/b"): (True, True), (D1, "/c"): (True, True), (later, "/a"): (False, False)
     }
+
+
+def test_state_is_kept_for_parts_of_a_date_not_for_products(spark, work_dir):
+    """400 products of one date, of which every other one is rated; pages are made up for the test."""
+    folder, at = f"{work_dir}/landed", dt.datetime(2025, 3, 1, 1)
+    card = '<div data-qa-locator="product-item"><a title="A" href="/{}">A</a><span class="ooOxS">1 ₫</span></div>'
+    html = "".join(card.format(i) for i in range(400))
+    spark.createDataFrame([(D1, "q", 1, 1, "u", html, at)], schemas.LISTING_PAGES).write.parquet(f"{folder}/listing_pages.parquet")
+    fetched = [(i, D1, f"/{i}", 1, 200, "", at) for i in range(0, 400, 2)]
+    spark.createDataFrame(fetched, schemas.PRODUCT_PAGES).write.parquet(f"{folder}/product_pages.parquet")
+    got = {r["product_url"]: (r["listed_at"], r["rated_at"]) for r in run_card_ratings(spark, folder, f"{work_dir}/out").collect()}
+    assert got == {f"/{i}": (at, None if i % 2 else at) for i in range(400)}
+    assert 0 < spark.read.format("statestore").load(f"{work_dir}/out/_checkpoint/card_ratings").count() <= PARTS
